@@ -39,3 +39,16 @@ def server_text_to_local(text: Column | str, row: Column,
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds of a zoneless wall time since 1970-01-01 00:00, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col_of(ts))
+
+
+def wall_time(micros: Column | str) -> Column:
+    """Inverse of :func:`wall_micros`."""
+    return F.timestamp_add("MICROSECOND", col_of(micros), F.lit(_EPOCH).cast("timestamp_ntz"))

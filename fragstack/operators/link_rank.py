@@ -1,10 +1,13 @@
 """Weighted link ranking (PageRank) over a node and edge table, iterated on Spark.
 
-Each iteration is one join of the edges with the current scores on the source
-node and one aggregation on the destination: the edge table is partitioned by
-source once and reused. Lineage is cut with a reliable checkpoint every few
-iterations, so a long run neither grows its plan nor loses work with an
-executor. The only value collected per check is a scalar (the change in score).
+With uniform teleport and dangling mass spread uniformly, the scores are
+proportional to the solution of y = (1-d)/N + d * P^T y in which dangling
+mass is simply dropped; dividing by the sum restores it. So each iteration is
+one join of the edges with the current values on the source node and one
+aggregation on the destination, and uses the previous values only once: a
+run of lazy steps keeps a linear plan. The edge table is partitioned by
+source once and reused; lineage is cut with a reliable checkpoint every few
+steps, and the only value collected is the change between checkpoints.
 """
 
 from __future__ import annotations
@@ -15,48 +18,46 @@ from pyspark.sql import functions as F
 
 def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
               max_iter: int = 300, check_every: int = 10) -> DataFrame:
-    """Scores ``s`` with s(x) = (1-d)/N + d * (sum_v s(v) w(v,x)/W(v) + dangling mass / N).
+    """Scores ``s`` with s(x) = (1-d)/N + d * (sum_v s(v) w(v,x)/W(v) + dangling mass / N), summing to 1.
 
     ``nodes(node)`` lists every node once; ``edges(src, dst, weight)`` holds
-    positive weights, one row per pair. Scores sum to 1. Iteration stops when
-    the L1 change over ``check_every`` steps falls below ``tol`` or after
-    ``max_iter`` steps."""
+    positive weights. Iteration stops when the L1 change of the normalised
+    scores over ``check_every`` steps is below ``tol``, or after ``max_iter``."""
     spark = nodes.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("player_id"), F.lit(0.0).alias("score"))
+    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).filter(F.col("weight") > 0)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    # Transition weights w/W(v), partitioned by source to line up with the scores.
+    # Transition probabilities w/W(v), partitioned by source to line up with the values.
     links = (edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
              .repartition(parts, "src").checkpoint(eager=True))
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    base = (nodes.join(has_out, "node", "left")
-            .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-            .repartition(parts, "node").checkpoint(eager=True))
-    scores = base.select("node", "has_out", F.lit(1.0 / n).alias("s"))
+    base = nodes.select("node").repartition(parts, "node").checkpoint(eager=True)
+    teleport = (1.0 - damping) / n
 
     def step(cur: DataFrame) -> DataFrame:
-        # Mass of nodes without out-edges, spread evenly: a one-row table joined on a constant key.
-        dangling = cur.filter(~F.col("has_out")).agg(F.coalesce(F.sum("s"), F.lit(0.0)).alias("_d")) \
-            .withColumn("_one", F.lit(1))
-        flow = (cur.select(F.col("node").alias("src"), "s").join(links, "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("s") * F.col("p")).alias("_in")))
-        return (base.join(flow, "node", "left").withColumn("_one", F.lit(1))
-                .join(F.broadcast(dangling), "_one")
-                .select("node", "has_out",
-                        (F.lit((1 - damping) / n)
-                         + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / n)).alias("s")))
+        flow = (cur.select(F.col("node").alias("src"), "y").join(links, "src")
+                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("y") * F.col("p")).alias("_in")))
+        return base.join(flow, "node", "left").select(
+            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("y"))
 
+    def normalised(values: DataFrame) -> tuple[DataFrame, float]:
+        total = values.agg(F.sum("y")).first()[0]
+        return values.select("node", (F.col("y") / F.lit(total)).alias("s")), total
+
+    values = base.select("node", F.lit(1.0 / n).alias("y"))
+    prev_s, _ = normalised(values)
     done = 0
     while done < max_iter:
-        prev = scores
         for _ in range(min(check_every, max_iter - done)):
-            scores = step(scores)
+            values = step(values)
             done += 1
-        scores = scores.checkpoint(eager=True)
-        change = (scores.alias("a").join(prev.alias("b"), "node")
+        values = values.checkpoint(eager=True)
+        cur_s, _ = normalised(values)
+        change = (cur_s.alias("a").join(prev_s.alias("b"), "node")
                   .agg(F.sum(F.abs(F.col("a.s") - F.col("b.s")))).first()[0])
+        prev_s = cur_s
         if change is not None and change < tol:
             break
-    return scores.select(F.col("node").alias("player_id"), F.col("s").alias("score"))
+    return prev_s.select(F.col("node").alias("player_id"), F.col("s").alias("score"))
