@@ -21,18 +21,32 @@ KILL, DEATH = 5, 2
 
 def event_stream(spark: SparkSession, folder: str, name: str = "event_log",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` (a file or a folder of files) as a stream."""
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
+    """The table ``<folder>/<name>.parquet`` (a single file or a folder of part files) as a stream."""
+    table = f"{folder}/{name}.parquet"
+    schema = spark.read.parquet(table).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "true").parquet(folder)
+    if _is_dir(spark, table):
+        return reader.option("recursiveFileLookup", "true").parquet(table)
+    # A single file: watch its folder for that file name only.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def _versions(spark: SparkSession, out: str) -> list[int]:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _fs_path(spark, out)
     if not fs.exists(path):
         return []
     done = []
@@ -92,7 +106,10 @@ def run_daily_combat_totals(spark: SparkSession, folder: str, out: str, checkpoi
     """Process all available event-log files and return the totals per player and day."""
     stream = event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     _run(daily_totals_update(stream), _replace_by_key(["player_id", "day"]), out, checkpoint, "update")
-    return latest_version(spark, out).select("player_id", "day", "events", "kills", "deaths", "headshot_kills")
+    result = latest_version(spark, out)
+    if result is None:  # nothing has arrived yet
+        result = daily_totals_update(spark.read.parquet(f"{folder}/event_log.parquet").limit(0))
+    return result.select("player_id", "day", "events", "kills", "deaths", "headshot_kills")
 
 
 # ---------------------------------------------------------------- gap sessions
@@ -163,4 +180,7 @@ def run_gap_sessions(spark: SparkSession, folder: str, out: str, checkpoint: str
     """Process all available event-log files and return the activity sessions per player."""
     stream = event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     _run(stream, _merge_sessions(gap_seconds), out, checkpoint, "append")
-    return sessions_view(latest_version(spark, out), gap_seconds)
+    result = latest_version(spark, out)
+    if result is None:  # nothing has arrived yet
+        result = gap_intervals(spark.read.parquet(f"{folder}/event_log.parquet").limit(0), gap_seconds)
+    return sessions_view(result, gap_seconds)
