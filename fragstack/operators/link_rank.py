@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fragstack.session import shared_dir
+
 
 def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
               max_iter: int = 300, check_every: int = 10) -> DataFrame:
@@ -24,6 +26,7 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
     positive weights. Iteration stops when the L1 change of the normalised
     scores over ``check_every`` steps is below ``tol``, or after ``max_iter``."""
     spark = nodes.sparkSession
+    shared_dir(spark)  # reliable checkpoints go to the cluster's shared folder
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = nodes.count()
     if n == 0:

@@ -20,8 +20,8 @@ from fragstack.operators.scd2 import conflicting_keys, empty_history, scd2_updat
 from fragstack.plans import clean as C
 from fragstack.plans import extract as X
 from fragstack.plans import pages as P
-from fragstack.plans.event_log import EVENT_LOG_COLUMNS, append_batch
-from fragstack.sources.files import overwrite_table
+from fragstack.plans.event_log import EVENT_LOG_COLUMNS, append_batch, read_event_log, write_event_log_append
+from fragstack.sources.files import overwrite_table, write_json_string_array
 from fragstack.sources.tables import small_side
 
 FOCUS_PLAYER = X.FOCUS_PLAYER
@@ -84,6 +84,12 @@ def load_current_leaderboard(pages: DataFrame, run_us: int, path: str, focus: in
     return overwrite_table(current_leaderboard(pages, run_us, focus), path, skip_empty=True)
 
 
+def export_top_player_links(pages: DataFrame, run_us: int, path: str, base_url: str = X.DEFAULT_BASE_URL,
+                            page_numbers=(1, 2)) -> None:
+    """Write the run's ranked profile links as one indented JSON array of strings."""
+    write_json_string_array(X.top_player_links(pages, run_us, base_url, page_numbers), path)
+
+
 # ---------------------------------------------------------------- dimension
 
 def refresh_weapon_dimension(weapon_names: DataFrame, pages: DataFrame, run_us: int) -> DataFrame:
@@ -194,6 +200,29 @@ def append_event_log(event_log: DataFrame, event_kinds: DataFrame, pages: DataFr
     return append_batch(event_log, event_batch(event_kinds, pages, run_us))
 
 
+def append_run_to_event_log(spark: SparkSession, event_log_path: str, event_kinds: DataFrame,
+                            pages: DataFrame, run_us: int) -> int:
+    """Append a run's new events to the date-partitioned event log at ``event_log_path``.
+
+    Rows are chosen against the stored high-water marks, so running the same
+    run again (also after a stop midway) appends nothing twice. Returns the
+    number of rows appended."""
+    from pyspark.sql import Observation
+
+    stored = read_event_log(spark, event_log_path) if _exists(spark, event_log_path) else \
+        spark.createDataFrame([], EVENT_LOG_SCHEMA)
+    rows = append_event_log(stored, event_kinds, pages, run_us)
+    obs = Observation("appended")
+    write_event_log_append(rows.observe(obs, F.count(F.lit(1)).alias("rows")), event_log_path)
+    return int(obs.get["rows"])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def session_batch(pages: DataFrame, run_us: int) -> DataFrame:
     return C.daily_sessions(X.session_rows(pages, run_us)).select(
         "player_id", "date", F.col("experience_change").alias("collected_experience"), "experience",

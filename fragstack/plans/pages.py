@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fragstack.functions.text import col_of, decode_entities, strip, try_cast
 from fragstack.functions.time import instant_to_local
-from fragstack.sources.tables import read_table
+from fragstack.sources.tables import read_table, small_side
 
 DATA_TABLE = (
     "(?is)<table\\b[^>]*?\\bclass\\s*=\\s*(?:\"[^\"]*(?<![\\w-])data-table(?![\\w-])[^\"]*\""
@@ -135,12 +135,25 @@ def fetch_runs(pages: DataFrame) -> list[int]:
 
 # ---------------------------------------------------------------- page sets
 
+def first_copies(pages: DataFrame) -> DataFrame:
+    """Pages without repeated copies: among rows equal in url and fetched_at the smallest page_id stays.
+
+    Only the narrow (page_id, url, fetched_at) columns are shuffled to find the
+    repeats; the pages themselves are filtered by an anti join that is
+    broadcast when the list of repeats is small (the usual case)."""
+    copies = Window.partitionBy("url", "fetched_at").orderBy("page_id")
+    repeats = (pages.select("page_id", "url", "fetched_at")
+               .withColumn("_copy", F.row_number().over(copies))
+               .filter(F.col("_copy") > 1).select("page_id"))
+    return pages.join(small_side(repeats), "page_id", "left_anti")
+
+
 def run_pages(pages: DataFrame, run_us: int, kinds: list[str], links: bool = True,
               extra: dict[str, Column] | None = None) -> DataFrame:
     """Status-200 pages of one run and the given kinds, parsed, one per URL.
 
     A page stored twice in the run counts once (the smaller page_id is kept)."""
-    selected = (
+    selected = first_copies(
         pages.filter((F.col("fetched_at") == run_instant(run_us)) & (F.col("status") == 200))
         .withColumn("kind", page_kind("url"))
         .filter(F.col("kind").isin(kinds))
@@ -149,15 +162,13 @@ def run_pages(pages: DataFrame, run_us: int, kinds: list[str], links: bool = Tru
             try_cast(url_param("url", "player"), "bigint").alias("player_id"),
             parse_tables("html", links).alias("tables")]
     cols += [v.alias(k) for k, v in (extra or {}).items()]
-    parsed = selected.select(*cols)
-    first = F.min("page_id").over(Window.partitionBy("url", "fetched_at"))
-    return parsed.withColumn("_first", first).filter(F.col("page_id") == F.col("_first")).drop("_first")
+    return selected.select(*cols)
 
 
 def page_table_rows(pages: DataFrame) -> DataFrame:
-    """Every row of every data table of every stored page."""
+    """Every row of every data table of every fetched page, whatever its status; repeated copies once."""
     return (
-        pages.select("page_id", F.posexplode(parse_tables("html")).alias("table_index", "rows"))
+        first_copies(pages).select("page_id", F.posexplode(parse_tables("html")).alias("table_index", "rows"))
         .select("page_id", "table_index", F.posexplode("rows").alias("row_index", "row"))
         .select(
             "page_id",
@@ -182,15 +193,14 @@ def paged_pages(pages: DataFrame, run_us: int | None = None, links: bool = True)
     page_no = F.coalesce(*[F.when(F.col("_kind") == k, try_cast(url_param("url", p), "int"))
                            for k, (_, p) in PAGED_KINDS.items()])
     kind_name = F.coalesce(*[F.when(F.col("_kind") == k, F.lit(n)) for k, (n, _) in PAGED_KINDS.items()])
-    parsed = base.filter(F.col("_kind").isin(list(PAGED_KINDS))).select(
+    parsed = first_copies(base.filter(F.col("_kind").isin(list(PAGED_KINDS)))).select(
         "page_id", "url", "fetched_at",
         try_cast(url_param("url", "player"), "bigint").alias("player_id"),
         kind_name.alias("kind"),
         page_no.alias("page"),
         parse_tables("html", links).alias("tables"),
     )
-    first = F.min("page_id").over(Window.partitionBy("url", "fetched_at"))
-    return parsed.withColumn("_first", first).filter(F.col("page_id") == F.col("_first")).drop("_first", "url")
+    return parsed.drop("url")
 
 
 def keep_contiguous(paged: DataFrame) -> DataFrame:
