@@ -71,8 +71,8 @@ def weapon_rows(pages: DataFrame, run_us: int) -> DataFrame:
 
 
 def opponent_rows(pages: DataFrame, run_us: int) -> DataFrame:
-    kept = P.keep_contiguous(P.paged_pages(pages, run_us).filter(F.col("kind") == "killstats"))
-    rows = _rows_from(kept, 0, 1, "player_id", "page")
+    _, parsed = P.kept_paged_pages(pages, run_us, "killstats")
+    rows = _rows_from(parsed, 0, 1, "player_id", "page")
     return rows.select(
         "player_id", F.col("page").cast("int"), "row_index",
         try_cast(F.substring_index(F.col("row.href"), "=", -1), "bigint").alias("killed_player_id"),
@@ -88,13 +88,13 @@ def session_rows(pages: DataFrame, run_us: int) -> DataFrame:
 def event_rows(pages: DataFrame, run_us: int) -> DataFrame:
     """Event-history rows; ``event_index`` counts a player's rows across its pages in page order.
 
-    Offsets come from a running sum over pages (one row per page), not over
-    events, so the per-player window stays small."""
-    kept = P.keep_contiguous(P.paged_pages(pages, run_us, links=False).filter(F.col("kind") == "playerhistory"))
-    kept = kept.withColumn("_rows", F.size(P.table_rows(F.col("tables"), 0)) - 1)
+    Offsets come from a running sum over the narrow page rows (one row per
+    page), not over events, so the per-player window stays small."""
+    kept, parsed = P.kept_paged_pages(pages, run_us, "playerhistory", links=False)
     by_page = Window.partitionBy("player_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = kept.select("player_id", "page", F.coalesce(F.sum("_rows").over(by_page), F.lit(0)).alias("_offset"))
-    rows = _rows_from(kept, 0, 1, "player_id", "page")
+    offsets = kept.select("player_id", "page", F.coalesce(F.sum(F.col("table0_rows") - 1).over(by_page),
+                                                          F.lit(0)).alias("_offset"))
+    rows = _rows_from(parsed, 0, 1, "player_id", "page")
     return rows.join(offsets, ["player_id", "page"]).select(
         "player_id",
         (F.col("_offset") + F.col("row_index")).cast("bigint").alias("event_index"),

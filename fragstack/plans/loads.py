@@ -22,6 +22,7 @@ from fragstack.plans import extract as X
 from fragstack.plans import pages as P
 from fragstack.plans.event_log import EVENT_LOG_COLUMNS, append_batch, read_event_log, write_event_log_append
 from fragstack.sources.files import overwrite_table, write_json_string_array
+from fragstack.session import shared_dir
 from fragstack.sources.tables import small_side
 
 FOCUS_PLAYER = X.FOCUS_PLAYER
@@ -50,13 +51,17 @@ def profiles_checked(pages: DataFrame, run_us: int) -> DataFrame:
     return C.player_profiles(X.profile_rows(pages, run_us), X.side_counts(pages, run_us), strict=False)
 
 
-def players_kept(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER) -> DataFrame:
+def players_kept(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER,
+                 profiles: DataFrame | None = None) -> DataFrame:
     """Roster players whose profile, actions, weapons and first kill-statistics page all read.
 
-    Raises :class:`FocusPlayerFailed` when the focus player is not among them."""
+    ``profiles`` may pass in :func:`profiles_checked` of the run when it is
+    already at hand. Raises :class:`FocusPlayerFailed` when the focus player
+    is not among them."""
     players = roster(pages, run_us, focus).select("player_id").distinct()
     checks = X.page_checks(pages, run_us)
-    clean = profiles_checked(pages, run_us).select("player_id", F.col("clean_ok").alias("profile_clean"))
+    profiles = profiles_checked(pages, run_us) if profiles is None else profiles
+    clean = profiles.select("player_id", F.col("clean_ok").alias("profile_clean"))
     ok = [F.coalesce(F.col(c), F.lit(False)) for c in
           ("profile_ok", "actions_ok", "weapons_ok", "opponents_ok", "profile_clean")]
     kept = (players.join(checks, "player_id", "left").join(clean, "player_id", "left")
@@ -68,8 +73,13 @@ def players_kept(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER) -> Da
 
 def current_leaderboard(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER) -> DataFrame:
     """The leaderboard of a run: kept players with their cleaned profile values, by rank."""
-    kept = players_kept(pages, run_us, focus)
-    prof = profiles_checked(pages, run_us).filter(F.col("clean_ok"))
+    profiles = profiles_checked(pages, run_us)
+    return leaderboard_of(profiles, players_kept(pages, run_us, focus, profiles), run_us)
+
+
+def leaderboard_of(profiles: DataFrame, kept: DataFrame, run_us: int) -> DataFrame:
+    """Leaderboard rows from a run's checked profiles and its kept players."""
+    prof = profiles.filter(F.col("clean_ok"))
     return prof.join(kept, "player_id", "left_semi").select(
         "player_id", "player_name", "rank", "experience", "deaths", "kills", "headshots", "frags_per_minute",
         "last_30_days_kills", "last_30_days_deaths", "last_30_days_headshots",
@@ -97,7 +107,12 @@ def refresh_weapon_dimension(weapon_names: DataFrame, pages: DataFrame, run_us:
 
     The new names are the few weapons not seen before, so numbering them in
     one ordered window is cheap."""
-    names = X.weapon_rows(pages, run_us).select("weapon_name").filter(F.col("weapon_name").isNotNull()).distinct()
+    return extend_weapon_dimension(weapon_names, X.weapon_rows(pages, run_us))
+
+
+def extend_weapon_dimension(weapon_names: DataFrame, weapon_rows: DataFrame) -> DataFrame:
+    """The dimension plus ids above the maximum for names of ``weapon_rows`` not in it, in name order."""
+    names = weapon_rows.select("weapon_name").filter(F.col("weapon_name").isNotNull()).distinct()
     new = names.join(weapon_names.select("weapon_name"), "weapon_name", "left_anti")
     top = weapon_names.agg(F.coalesce(F.max("weapon_id"), F.lit(0)).alias("m")).first()["m"]
     numbered = new.select(
@@ -112,74 +127,92 @@ def _run_ts(run_us: int):
     return P.run_local_time(run_us)
 
 
+def ranking_update(ranking_history: DataFrame, leaderboard: DataFrame, run_us: int) -> DataFrame:
+    """Next ranking history from a run's leaderboard: a new version only when the rank changes."""
+    if leaderboard.isEmpty():
+        return ranking_history
+    return scd2_update(ranking_history, leaderboard, ["player_id"], ["rank"], _run_ts(run_us))
+
+
 def ranking_snapshot(ranking_history: DataFrame, pages: DataFrame, run_us: int,
                      focus: int = FOCUS_PLAYER) -> DataFrame:
-    """Next ranking history: a player gets a new version only when the rank changes."""
-    batch = current_leaderboard(pages, run_us, focus)
-    if batch.isEmpty():
-        return ranking_history
-    return scd2_update(ranking_history, batch, ["player_id"], ["rank"], _run_ts(run_us))
+    return ranking_update(ranking_history, current_leaderboard(pages, run_us, focus), run_us)
 
 
-def weapon_batch(weapon_names: DataFrame, pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER) -> DataFrame:
-    kept = players_kept(pages, run_us, focus)
-    dim = refresh_weapon_dimension(weapon_names, pages, run_us)
-    rows = C.weapon_counts(X.weapon_rows(pages, run_us)).join(kept, "player_id", "left_semi")
-    return rows.join(small_side(dim), "weapon_name", "left").select(
-        "player_id", "weapon_id", F.col("frags").alias("kills"), "headshots",
-        _run_ts(run_us).alias("created_at"))
+def weapon_counts_kept(pages: DataFrame, run_us: int, kept: DataFrame) -> DataFrame:
+    """Typed weapon rows of the run's kept players (weapon names, frags, headshots)."""
+    return C.weapon_counts(X.weapon_rows(pages, run_us)).join(kept, "player_id", "left_semi")
 
 
-def weapon_snapshot(weapon_history: DataFrame, weapon_names: DataFrame, pages: DataFrame, run_us: int,
-                    focus: int = FOCUS_PLAYER) -> DataFrame:
-    """Next weapon history keyed by (player, weapon), checking kills and headshots."""
+def weapon_update(weapon_history: DataFrame, dimension: DataFrame, weapons: DataFrame, run_us: int) -> DataFrame:
+    """Next weapon history keyed by (player, weapon), checking kills and headshots.
+
+    ``dimension`` is the refreshed weapon dimension; rows without a known
+    weapon are not versioned."""
     keys = ["player_id", "weapon_id"]
-    batch = weapon_batch(weapon_names, pages, run_us, focus).filter(F.col("weapon_id").isNotNull())
+    batch = weapons.join(dimension, "weapon_name", "left").select(
+        "player_id", "weapon_id", F.col("frags").alias("kills"), "headshots",
+        _run_ts(run_us).alias("created_at")).filter(F.col("weapon_id").isNotNull())
     if batch.isEmpty():
         return weapon_history
     return scd2_update(weapon_history, unique_batch(batch, keys, "weapon batch"), keys,
                        ["kills", "headshots"], _run_ts(run_us))
 
 
-def action_batch(action_kinds: DataFrame, pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER) -> DataFrame:
-    kept = players_kept(pages, run_us, focus)
+def weapon_snapshot(weapon_history: DataFrame, weapon_names: DataFrame, pages: DataFrame, run_us: int,
+                    focus: int = FOCUS_PLAYER) -> DataFrame:
+    weapons = weapon_counts_kept(pages, run_us, players_kept(pages, run_us, focus))
+    return weapon_update(weapon_history, refresh_weapon_dimension(weapon_names, pages, run_us), weapons, run_us)
+
+
+def action_batch(action_kinds: DataFrame, pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER,
+                 kept: DataFrame | None = None) -> DataFrame:
+    kept = players_kept(pages, run_us, focus) if kept is None else kept
     rows = C.encode_actions(C.action_counts(X.action_rows(pages, run_us)), action_kinds)
     return rows.join(kept, "player_id", "left_semi").select(
         "player_id", "action_id", "value", _run_ts(run_us).alias("created_at"))
 
 
-def action_snapshot(action_history: DataFrame, action_kinds: DataFrame, pages: DataFrame, run_us: int,
-                    focus: int = FOCUS_PLAYER) -> DataFrame:
+def action_update(action_history: DataFrame, batch: DataFrame, run_us: int) -> DataFrame:
     """Next action history keyed by (player, action); unknown actions are set aside."""
     keys = ["player_id", "action_id"]
-    batch = action_batch(action_kinds, pages, run_us, focus).filter(F.col("action_id").isNotNull())
+    batch = batch.filter(F.col("action_id").isNotNull())
     if batch.isEmpty():
         return action_history
     return scd2_update(action_history, unique_batch(batch, keys, "action batch"), keys, ["value"],
                        _run_ts(run_us))
 
 
-def opponent_batch(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER) -> DataFrame:
-    kept = players_kept(pages, run_us, focus)
+def action_snapshot(action_history: DataFrame, action_kinds: DataFrame, pages: DataFrame, run_us: int,
+                    focus: int = FOCUS_PLAYER) -> DataFrame:
+    return action_update(action_history, action_batch(action_kinds, pages, run_us, focus), run_us)
+
+
+def opponent_batch(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER,
+                   kept: DataFrame | None = None) -> DataFrame:
+    kept = players_kept(pages, run_us, focus) if kept is None else kept
     rows = C.opponent_counts(X.opponent_rows(pages, run_us)).join(kept, "player_id", "left_semi")
     return rows.withColumn("created_at", _run_ts(run_us))
 
 
-def opponent_snapshot(opponent_history: DataFrame, pages: DataFrame, run_us: int,
-                      focus: int = FOCUS_PLAYER) -> DataFrame:
+def opponent_update(opponent_history: DataFrame, batch: DataFrame, run_us: int) -> DataFrame:
     """Next opponent history keyed by (player, opponent).
 
     Keys stored with two open versions are left alone. A kill-statistics list
     can name one opponent twice with different counts; such keys are set
     aside (see :func:`opponent_conflicts`) and their stored versions stay."""
     keys = ["player_id", "killed_player_id"]
-    batch = opponent_batch(pages, run_us, focus)
     if batch.isEmpty():
         return opponent_history
     return scd2_update(opponent_history, unique_batch(batch, keys, "opponent batch", "set_aside"), keys,
                        ["kills", "deaths", "headshots"], _run_ts(run_us), skip_keys_with_open_duplicates=True)
 
 
+def opponent_snapshot(opponent_history: DataFrame, pages: DataFrame, run_us: int,
+                      focus: int = FOCUS_PLAYER) -> DataFrame:
+    return opponent_update(opponent_history, opponent_batch(pages, run_us, focus), run_us)
+
+
 def opponent_conflicts(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER) -> DataFrame:
     """(player, opponent) keys of a run given with different counts, which the snapshot sets aside."""
     return conflicting_keys(opponent_batch(pages, run_us, focus), ["player_id", "killed_player_id"])
@@ -302,6 +335,28 @@ DAILY_SCHEMA = StructType([StructField("player_id", LongType()), StructField("da
 WEAPON_NAMES_SCHEMA = StructType([StructField("weapon_id", LongType()), StructField("weapon_name", StringType())])
 
 
+def run_batches(pages: DataFrame, run_us: int, event_kinds: DataFrame, action_kinds: DataFrame,
+                focus: int = FOCUS_PLAYER) -> dict[str, DataFrame]:
+    """Every typed batch of one run, each computed once and checkpointed.
+
+    Loads of the run then read these instead of parsing the pages again. The
+    weapon names seen cover all players of the run (the dimension grows from
+    them); the other batches belong to the run's kept players. Raises :class:`FocusPlayerFailed` like
+    :func:`players_kept`."""
+    shared_dir(pages.sparkSession)
+    profiles = profiles_checked(pages, run_us).checkpoint(eager=True)
+    kept = players_kept(pages, run_us, focus, profiles).checkpoint(eager=True)
+    return {
+        "leaderboard": leaderboard_of(profiles, kept, run_us),
+        "weapons": weapon_counts_kept(pages, run_us, kept).checkpoint(eager=True),
+        "weapon_names_seen": X.weapon_rows(pages, run_us).select("weapon_name").distinct().checkpoint(eager=True),
+        "actions": action_batch(action_kinds, pages, run_us, focus, kept).checkpoint(eager=True),
+        "opponents": opponent_batch(pages, run_us, focus, kept).checkpoint(eager=True),
+        "events": event_batch(event_kinds, pages, run_us).checkpoint(eager=True),
+        "sessions": session_batch(pages, run_us).checkpoint(eager=True),
+    }
+
+
 def replay_all_fetch_runs(spark: SparkSession, pages: DataFrame, event_kinds: DataFrame, action_kinds: DataFrame,
                           out_dir: str, focus: int = FOCUS_PLAYER) -> DataFrame:
     """Start from empty warehouse tables and load every fetch run in time order.
@@ -323,19 +378,19 @@ def replay_all_fetch_runs(spark: SparkSession, pages: DataFrame, event_kinds: Da
     leaderboard_path = f"{out_dir}/leaderboard"
     for i, run_us in enumerate(P.fetch_runs(pages)):
         try:
-            players_kept(pages, run_us, focus)
+            batch = run_batches(pages, run_us, event_kinds, action_kinds, focus)
         except FocusPlayerFailed:
             continue
-        load_current_leaderboard(pages, run_us, leaderboard_path, focus)
+        overwrite_table(batch["leaderboard"], leaderboard_path, skip_empty=True)
+        dimension = extend_weapon_dimension(state["weapon_names"], batch["weapon_names_seen"])
         nxt = {
-            "ranking_history": ranking_snapshot(state["ranking_history"], pages, run_us, focus),
-            "weapon_history": weapon_snapshot(state["weapon_history"], state["weapon_names"], pages, run_us, focus),
-            "action_history": action_snapshot(state["action_history"], action_kinds, pages, run_us, focus),
-            "opponent_history": opponent_snapshot(state["opponent_history"], pages, run_us, focus),
-            "weapon_names": refresh_weapon_dimension(state["weapon_names"], pages, run_us),
-            "event_log": state["event_log"].unionByName(
-                append_event_log(state["event_log"], event_kinds, pages, run_us)),
-            "daily_sessions": upsert_daily_sessions(state["daily_sessions"], pages, run_us),
+            "ranking_history": ranking_update(state["ranking_history"], batch["leaderboard"], run_us),
+            "weapon_history": weapon_update(state["weapon_history"], dimension, batch["weapons"], run_us),
+            "action_history": action_update(state["action_history"], batch["actions"], run_us),
+            "opponent_history": opponent_update(state["opponent_history"], batch["opponents"], run_us),
+            "weapon_names": dimension,
+            "event_log": state["event_log"].unionByName(append_batch(state["event_log"], batch["events"])),
+            "daily_sessions": upsert_sessions(state["daily_sessions"], batch["sessions"]),
         }
         run_dir = f"{out_dir}/run-{i:04d}"
         for name, df in nxt.items():

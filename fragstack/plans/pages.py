@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fragstack.functions.text import col_of, decode_entities, strip, try_cast
 from fragstack.functions.time import instant_to_local
-from fragstack.sources.tables import read_table, small_side
+from fragstack.session import shared_dir
+from fragstack.sources.tables import read_table
 
 DATA_TABLE = (
     "(?is)<table\\b[^>]*?\\bclass\\s*=\\s*(?:\"[^\"]*(?<![\\w-])data-table(?![\\w-])[^\"]*\""
@@ -139,13 +140,14 @@ def first_copies(pages: DataFrame) -> DataFrame:
     """Pages without repeated copies: among rows equal in url and fetched_at the smallest page_id stays.
 
     Only the narrow (page_id, url, fetched_at) columns are shuffled to find the
-    repeats; the pages themselves are filtered by an anti join that is
-    broadcast when the list of repeats is small (the usual case)."""
+    repeats; the pages themselves are filtered by an anti join, which adaptive
+    execution broadcasts when the measured list of repeats is small (the usual
+    case) and otherwise runs as a shuffle join."""
     copies = Window.partitionBy("url", "fetched_at").orderBy("page_id")
     repeats = (pages.select("page_id", "url", "fetched_at")
                .withColumn("_copy", F.row_number().over(copies))
                .filter(F.col("_copy") > 1).select("page_id"))
-    return pages.join(small_side(repeats), "page_id", "left_anti")
+    return pages.join(repeats, "page_id", "left_anti")
 
 
 def run_pages(pages: DataFrame, run_us: int, kinds: list[str], links: bool = True,
@@ -184,50 +186,70 @@ def page_table_rows(pages: DataFrame) -> DataFrame:
 PAGED_KINDS = {"opponents": ("killstats", "playerkills_page"), "history": ("playerhistory", "page")}
 
 
-def paged_pages(pages: DataFrame, run_us: int | None = None, links: bool = True) -> DataFrame:
-    """Status-200 pages of the paged kinds, parsed and counted once per URL and run.
+def table_row_count(html: Column | str, i: int = 0) -> Column:
+    """Number of rows of data table ``i`` (0 when absent), counted without parsing their text."""
+    inner = F.get(F.regexp_extract_all(col_of(html), F.lit(DATA_TABLE), 1), i)
+    return F.when(inner.isNull(), F.lit(0)).otherwise(F.size(F.regexp_extract_all(inner, F.lit(TABLE_ROW), 1)))
 
-    Adds ``kind`` (killstats or playerhistory) and the page number ``page``."""
+
+def _paged_base(pages: DataFrame, run_us: int | None) -> DataFrame:
+    """Status-200 pages of the paged kinds, one copy per URL and run, with player, kind and page number."""
     base = pages if run_us is None else pages.filter(F.col("fetched_at") == run_instant(run_us))
     base = base.filter(F.col("status") == 200).withColumn("_kind", page_kind("url"))
     page_no = F.coalesce(*[F.when(F.col("_kind") == k, try_cast(url_param("url", p), "int"))
                            for k, (_, p) in PAGED_KINDS.items()])
     kind_name = F.coalesce(*[F.when(F.col("_kind") == k, F.lit(n)) for k, (n, _) in PAGED_KINDS.items()])
-    parsed = first_copies(base.filter(F.col("_kind").isin(list(PAGED_KINDS)))).select(
-        "page_id", "url", "fetched_at",
+    return first_copies(base.filter(F.col("_kind").isin(list(PAGED_KINDS)))).select(
+        "page_id", "fetched_at", "html",
         try_cast(url_param("url", "player"), "bigint").alias("player_id"),
         kind_name.alias("kind"),
         page_no.alias("page"),
-        parse_tables("html", links).alias("tables"),
     )
-    return parsed.drop("url")
 
 
-def keep_contiguous(paged: DataFrame) -> DataFrame:
+def paged_info(pages: DataFrame, run_us: int | None = None, kind: str | None = None) -> DataFrame:
+    """One narrow row per paged page: ids, kind, page number and the row count of data table 0."""
+    base = _paged_base(pages, run_us)
+    if kind is not None:
+        base = base.filter(F.col("kind") == kind)
+    return base.select("page_id", "player_id", "kind", "fetched_at", "page",
+                       table_row_count("html", 0).alias("table0_rows"))
+
+
+def keep_contiguous(info: DataFrame) -> DataFrame:
     """Pages 1, 2, ... per player, kind and run up to the first missing or empty page.
 
-    A page counts when its first data table has a data row. The first gap is
-    found with an anti join and a minimum rather than a per-player sort, so a
-    player with very many pages is not funnelled into a single task."""
+    A page counts when its first data table has a data row. Among good pages
+    ordered by number, page n is kept exactly when it is the n-th distinct
+    number, i.e. when no number below it is missing or bad. The window runs
+    over the narrow page rows of :func:`paged_info`, one row per page."""
     keys = ["player_id", "kind", "fetched_at"]
-    good = paged.filter(
-        (F.size(table_rows(F.col("tables"), 0)) >= 2)
-        & (F.col("page") >= 1) & F.col("player_id").isNotNull()
-    )
-    numbers = good.select(*keys, "page").distinct()
-    candidates = numbers.select(*keys, (F.col("page") + 1).alias("page")).unionByName(
-        numbers.select(*keys).distinct().withColumn("page", F.lit(1)))
-    first_gap = (candidates.join(numbers, keys + ["page"], "left_anti")
-                 .groupBy(*keys).agg(F.min("page").alias("_gap")))
-    return good.join(first_gap, keys, "inner").filter(F.col("page") < F.col("_gap")).drop("_gap")
+    good = info.filter((F.col("table0_rows") >= 2) & (F.col("page") >= 1) & F.col("player_id").isNotNull())
+    rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy("page"))
+    return good.withColumn("_rank", rank).filter(F.col("page") == F.col("_rank")).drop("_rank")
 
 
 def contiguous_pages(pages: DataFrame) -> DataFrame:
     """For every run, the killstats and playerhistory pages a sequential reader would have read."""
-    kept = keep_contiguous(paged_pages(pages, links=False))
+    kept = keep_contiguous(paged_info(pages))
     return kept.select("page_id", "player_id", "kind", F.col("page").cast("int"), "fetched_at")
 
 
+def kept_paged_pages(pages: DataFrame, run_us: int, kind: str, links: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The kept pages of one paged kind in a run: (narrow page rows, parsed pages).
+
+    Contiguity is decided on the narrow rows; only kept pages are parsed, once.
+    The parsed pages carry page_id, player_id, page and ``tables``."""
+    shared_dir(pages.sparkSession)
+    # The narrow kept rows are used several times: checkpoint them once instead of rescanning pages.
+    kept = keep_contiguous(paged_info(pages, run_us, kind)).checkpoint(eager=True)
+    ids = kept.select("page_id")
+    parsed = (_paged_base(pages, run_us).filter(F.col("kind") == kind)
+              .join(ids, "page_id", "left_semi")
+              .select("page_id", "player_id", "page", parse_tables("html", links).alias("tables")))
+    return kept, parsed
+
+
 def page_fetch_audit(pages: DataFrame) -> DataFrame:
     """Per run and page kind: pages stored, failed fetches, pages without data table, repeats."""
     per_page = pages.select(

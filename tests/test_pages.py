@@ -117,3 +117,29 @@ def test_malformed_number_fails_the_cleaning(spark):
     run = P.resolve_run(pages)
     with pytest.raises(Exception, match="experience"):
         C.player_profiles(X.profile_rows(pages, run), X.side_counts(pages, run)).collect()
+
+
+def test_contiguous_history_pages_and_event_index_match_python(spark):
+    import re
+
+    pages = spark.read.parquet(f"{data_dir('sf0.01')}/site_pages.parquet")
+    run = P.resolve_run(pages)
+    firsts = P.first_copies(pages.filter("status = 200")).toPandas()
+    firsts = firsts[firsts.fetched_at == firsts.fetched_at.max()]
+    by_player = {}
+    for r in firsts.itertuples(index=False):
+        if "mode=playerhistory" not in r.url:
+            continue
+        player = int(re.search(r"[?&]player=([^&#]*)", r.url).group(1))
+        page = int(re.search(r"[?&]page=([^&#]*)", r.url).group(1))
+        by_player.setdefault(player, {})[page] = [row for row in parse(r.html) if row[0] == 0]
+    want = []
+    for player, numbered in by_player.items():
+        n, index = 1, 0
+        while n in numbered and len(numbered[n]) >= 2:
+            for _, _, text, _, _ in numbered[n][1:]:
+                index += 1
+                want.append((player, index, text))
+            n += 1
+    got = sorted(tuple(r) for r in X.event_rows(pages, run).collect())
+    assert got == sorted(want)
