@@ -343,3 +343,13 @@ def stream_gap_sessions(spark, folder):
     from fragstack.streaming.combat import run_gap_sessions
     work = new_work_dir(spark, "gap-sessions")
     return run_gap_sessions(spark, folder, f"{work}/result", f"{work}/checkpoint")
+
+
+# ---------------------------------------------------------------- further reports
+
+def player_form_trend(spark, folder):
+    return D.player_form_trend(_t(spark, folder, "daily_sessions"))
+
+
+def rivalry_pairs(spark, folder):
+    return H.rivalry_pairs(_t(spark, folder, "opponent_history"))

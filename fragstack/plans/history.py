@@ -104,3 +104,16 @@ def kill_graph(opponent_history: DataFrame) -> tuple[DataFrame, DataFrame]:
              .groupBy(F.col("killed_player_id").alias("src"), F.col("player_id").alias("dst"))
              .agg(F.sum("kills").cast("double").alias("weight")))
     return nodes, edges
+
+
+def rivalry_pairs(opponent_history: DataFrame) -> DataFrame:
+    """Pairs of players who are each other's nemesis in open opponent history.
+
+    Each player has one nemesis, so joining the nemesis table with itself on
+    (player, nemesis) = (nemesis, player) yields at most one row per player."""
+    n = opponent_nemesis(opponent_history)
+    a = n.select(F.col("player_id").alias("player_a"), F.col("nemesis_id").alias("player_b"),
+                 F.col("deaths").alias("a_deaths_by_b"))
+    b = n.select(F.col("player_id").alias("player_b"), F.col("nemesis_id").alias("player_a"),
+                 F.col("deaths").alias("b_deaths_by_a"))
+    return a.join(b, ["player_a", "player_b"]).filter(F.col("player_a") < F.col("player_b"))

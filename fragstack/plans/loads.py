@@ -66,6 +66,9 @@ def players_kept(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER,
           ("profile_ok", "actions_ok", "weapons_ok", "opponents_ok", "profile_clean")]
     kept = (players.join(checks, "player_id", "left").join(clean, "player_id", "left")
             .filter(reduce(lambda a, b: a & b, ok)).select("player_id"))
+    # One narrow row per player: checkpoint it so the focus check and later joins share one computation.
+    shared_dir(pages.sparkSession)
+    kept = kept.checkpoint(eager=True)
     if kept.filter(F.col("player_id") == focus).isEmpty():
         raise FocusPlayerFailed(f"focus player {focus} failed in run {run_us}")
     return kept
@@ -73,7 +76,8 @@ def players_kept(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER,
 
 def current_leaderboard(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER) -> DataFrame:
     """The leaderboard of a run: kept players with their cleaned profile values, by rank."""
-    profiles = profiles_checked(pages, run_us)
+    shared_dir(pages.sparkSession)
+    profiles = profiles_checked(pages, run_us).checkpoint(eager=True)  # one narrow row per profile page
     return leaderboard_of(profiles, players_kept(pages, run_us, focus, profiles), run_us)
 
 
@@ -345,7 +349,7 @@ def run_batches(pages: DataFrame, run_us: int, event_kinds: DataFrame, action_ki
     :func:`players_kept`."""
     shared_dir(pages.sparkSession)
     profiles = profiles_checked(pages, run_us).checkpoint(eager=True)
-    kept = players_kept(pages, run_us, focus, profiles).checkpoint(eager=True)
+    kept = players_kept(pages, run_us, focus, profiles)
     return {
         "leaderboard": leaderboard_of(profiles, kept, run_us),
         "weapons": weapon_counts_kept(pages, run_us, kept).checkpoint(eager=True),
