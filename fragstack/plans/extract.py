@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fragstack.functions.text import try_cast
 from fragstack.plans import pages as P
+from fragstack.sources.tables import small_side
 
 PROFILE_FIELDS = {
     # Raw profile fields as (data table, row).
@@ -95,7 +96,7 @@ def event_rows(pages: DataFrame, run_us: int) -> DataFrame:
     offsets = kept.select("player_id", "page", F.coalesce(F.sum(F.col("table0_rows") - 1).over(by_page),
                                                           F.lit(0)).alias("_offset"))
     rows = _rows_from(parsed, 0, 1, "player_id", "page")
-    return rows.join(offsets, ["player_id", "page"]).select(
+    return rows.join(small_side(offsets), ["player_id", "page"]).select(
         "player_id",
         (F.col("_offset") + F.col("row_index")).cast("bigint").alias("event_index"),
         F.col("row.text").alias("value"),

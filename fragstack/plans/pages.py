@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fragstack.functions.text import col_of, decode_entities, strip, try_cast
 from fragstack.functions.time import instant_to_local
 from fragstack.session import shared_dir
-from fragstack.sources.tables import read_table
+from fragstack.sources.tables import read_table, small_side
 
 DATA_TABLE = (
     "(?is)<table\\b[^>]*?\\bclass\\s*=\\s*(?:\"[^\"]*(?<![\\w-])data-table(?![\\w-])[^\"]*\""
@@ -140,14 +140,14 @@ def first_copies(pages: DataFrame) -> DataFrame:
     """Pages without repeated copies: among rows equal in url and fetched_at the smallest page_id stays.
 
     Only the narrow (page_id, url, fetched_at) columns are shuffled to find the
-    repeats; the pages themselves are filtered by an anti join, which adaptive
-    execution broadcasts when the measured list of repeats is small (the usual
-    case) and otherwise runs as a shuffle join."""
+    repeats; the pages themselves are filtered by an anti join that is
+    broadcast when the counted list of repeats is small (the usual case), so
+    the page text is not shuffled; otherwise it is a shuffle join."""
     copies = Window.partitionBy("url", "fetched_at").orderBy("page_id")
     repeats = (pages.select("page_id", "url", "fetched_at")
                .withColumn("_copy", F.row_number().over(copies))
                .filter(F.col("_copy") > 1).select("page_id"))
-    return pages.join(repeats, "page_id", "left_anti")
+    return pages.join(small_side(repeats), "page_id", "left_anti")
 
 
 def run_pages(pages: DataFrame, run_us: int, kinds: list[str], links: bool = True,
@@ -245,7 +245,7 @@ def kept_paged_pages(pages: DataFrame, run_us: int, kind: str, links: bool = Tru
     kept = keep_contiguous(paged_info(pages, run_us, kind)).checkpoint(eager=True)
     ids = kept.select("page_id")
     parsed = (_paged_base(pages, run_us).filter(F.col("kind") == kind)
-              .join(ids, "page_id", "left_semi")
+              .join(small_side(ids), "page_id", "left_semi")
               .select("page_id", "player_id", "page", parse_tables("html", links).alias("tables")))
     return kept, parsed
 
