@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from fragstack.session import shared_dir
 
 
-def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_iter: int = 300, check_every: int = 10) -> DataFrame:
+def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rtol: float = 1e-7,
+              max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """Scores ``s`` with s(x) = (1-d)/N + d * (sum_v s(v) w(v,x)/W(v) + dangling mass / N), summing to 1.
 
     ``nodes(node)`` lists every node once; ``edges(src, dst, weight)`` holds
-    positive weights. Iteration stops when the L1 change of the normalised
-    scores over ``check_every`` steps is below ``tol``, or after ``max_iter``."""
+    positive weights. Iteration stops when no node's normalised score changed
+    by more than ``rtol`` relative over ``check_every`` steps, or after
+    ``max_iter``. The test is per node, so it holds however many nodes there
+    are (every score is at least (1-d)/N)."""
     spark = nodes.sparkSession
     shared_dir(spark)  # reliable checkpoints go to the cluster's shared folder
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,8 +61,8 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
         values = values.checkpoint(eager=True)
         cur_s, _ = normalised(values)
         change = (cur_s.alias("a").join(prev_s.alias("b"), "node")
-                  .agg(F.sum(F.abs(F.col("a.s") - F.col("b.s")))).first()[0])
+                  .agg(F.max(F.abs(F.col("a.s") - F.col("b.s")) / F.col("a.s"))).first()[0])
         prev_s = cur_s
-        if change is not None and change < tol:
+        if change is not None and change < rtol:
             break
     return prev_s.select(F.col("node").alias("player_id"), F.col("s").alias("score"))
