@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from fragstack import jobs
 from fragstack.plans import events as E
+from fragstack.plans.event_log import replay_event_log_high_water
 from fragstack.plans import extract as X
 from fragstack.plans import loads as LD
 from fragstack.plans import pages as P
@@ -104,3 +105,29 @@ def test_focus_player_failure_stops_the_run(spark, tables):
         F.col("url").contains("tab=general_aliases&player=4817"), F.lit(500)).otherwise(F.col("status")))
     with pytest.raises(LD.FocusPlayerFailed):
         LD.players_kept(broken, run)
+
+
+def test_replay_of_all_runs_builds_consistent_tables(spark):
+    import glob
+
+    folder = data_dir("sf0.001")
+    pages = spark.read.parquet(f"{folder}/site_pages.parquet")
+    out = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    counts = {r.table_name: r.rows for r in LD.replay_all_fetch_runs(
+        spark, pages, spark.read.parquet(f"{folder}/event_kinds.parquet"),
+        spark.read.parquet(f"{folder}/action_kinds.parquet"), out).collect()}
+    assert all(n > 0 for n in counts.values()), counts
+    last = sorted(glob.glob(f"{out}/run-*"))[-1]
+    state = {name: spark.read.parquet(f"{last}/{name}") for name in counts}
+    keys = {"ranking_history": ["player_id"], "weapon_history": ["player_id", "weapon_id"],
+            "action_history": ["player_id", "action_id"]}
+    for name, k in keys.items():
+        opened = state[name].filter("valid_to IS NULL")
+        assert opened.count() == opened.select(*k).distinct().count(), name
+    dim = state["weapon_names"]
+    assert dim.select("weapon_id").distinct().count() == dim.count() == dim.select("weapon_name").distinct().count()
+    days = state["daily_sessions"]
+    assert days.count() == days.select("player_id", "date").distinct().count()
+    # Each load only added rows after the player's stored latest, so the high-water rule keeps them all.
+    log = state["event_log"]
+    assert replay_event_log_high_water(log).count() == log.count()
