@@ -304,6 +304,13 @@ def extract_raw_tables(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER)
     }
 
 
+def write_raw_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Write each raw table as headed UTF-8 CSV under ``out_dir/<name>``; multi-line fields are quoted."""
+    from fragstack.sources.files import write_csv
+    for name, df in tables.items():
+        write_csv(df, f"{out_dir}/{name}")
+
+
 def raw_table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per raw table and player, one long table."""
     parts = [df.groupBy("player_id").agg(F.count("*").alias("rows")).select(

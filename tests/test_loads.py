@@ -131,3 +131,13 @@ def test_replay_of_all_runs_builds_consistent_tables(spark):
     # Each load only added rows after the player's stored latest, so the high-water rule keeps them all.
     log = state["event_log"]
     assert replay_event_log_high_water(log).count() == log.count()
+
+
+def test_raw_tables_csv_round_trip(spark, tables):
+    _, _, pages, run = tables
+    raw = LD.extract_raw_tables(pages, run)
+    out = tempfile.mkdtemp(prefix="raw-", dir="/tmp")
+    LD.write_raw_tables(raw, out)
+    for name in ("players", "events", "weapons"):
+        back = read_csv(spark, f"{out}/{name}", raw[name].schema)
+        assert sorted(back.collect()) == sorted(raw[name].collect()), name

@@ -72,3 +72,12 @@ def test_daily_totals_restart_does_not_double_count(spark):
     assert {(r.player_id, r.day, r.events, r.kills, r.deaths, r.headshot_kills) for r in first_rows} == {
         (p, d, int(r.events), r.kills, r.deaths, int(r.headshot_kills)) for (p, d), r in want.iterrows()}
     shutil.rmtree(folder)
+
+
+def test_gap_sessions_restart_adds_nothing(spark):
+    folder = _copy_log_as_files(data_dir("sf0.001"), 2)
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    first = sorted(run_gap_sessions(spark, folder, f"{work}/out", f"{work}/ck", max_files_per_trigger=1).collect())
+    again = sorted(run_gap_sessions(spark, folder, f"{work}/out", f"{work}/ck").collect())
+    assert again == first
+    shutil.rmtree(folder)
