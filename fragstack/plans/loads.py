@@ -131,8 +131,19 @@ def _run_ts(run_us: int):
     return P.run_local_time(run_us)
 
 
+def _materialised(batch: DataFrame) -> DataFrame:
+    """A run's batch written once to the shared checkpoint folder.
+
+    The merge reads a batch several times (emptiness, its keys, the join); a
+    run's batch is small, so storing it once is cheaper than parsing its pages
+    again for each read."""
+    shared_dir(batch.sparkSession)
+    return batch.checkpoint(eager=True)
+
+
 def ranking_update(ranking_history: DataFrame, leaderboard: DataFrame, run_us: int) -> DataFrame:
     """Next ranking history from a run's leaderboard: a new version only when the rank changes."""
+    leaderboard = _materialised(leaderboard)
     if leaderboard.isEmpty():
         return ranking_history
     return scd2_update(ranking_history, leaderboard, ["player_id"], ["rank"], _run_ts(run_us))
@@ -157,10 +168,10 @@ def weapon_update(weapon_history: DataFrame, dimension: DataFrame, weapons: Data
     batch = weapons.join(dimension, "weapon_name", "left").select(
         "player_id", "weapon_id", F.col("frags").alias("kills"), "headshots",
         _run_ts(run_us).alias("created_at")).filter(F.col("weapon_id").isNotNull())
+    batch = _materialised(unique_batch(batch, keys, "weapon batch"))
     if batch.isEmpty():
         return weapon_history
-    return scd2_update(weapon_history, unique_batch(batch, keys, "weapon batch"), keys,
-                       ["kills", "headshots"], _run_ts(run_us))
+    return scd2_update(weapon_history, batch, keys, ["kills", "headshots"], _run_ts(run_us))
 
 
 def weapon_snapshot(weapon_history: DataFrame, weapon_names: DataFrame, pages: DataFrame, run_us: int,
@@ -180,11 +191,10 @@ def action_batch(action_kinds: DataFrame, pages: DataFrame, run_us: int, focus:
 def action_update(action_history: DataFrame, batch: DataFrame, run_us: int) -> DataFrame:
     """Next action history keyed by (player, action); unknown actions are set aside."""
     keys = ["player_id", "action_id"]
-    batch = batch.filter(F.col("action_id").isNotNull())
+    batch = _materialised(unique_batch(batch.filter(F.col("action_id").isNotNull()), keys, "action batch"))
     if batch.isEmpty():
         return action_history
-    return scd2_update(action_history, unique_batch(batch, keys, "action batch"), keys, ["value"],
-                       _run_ts(run_us))
+    return scd2_update(action_history, batch, keys, ["value"], _run_ts(run_us))
 
 
 def action_snapshot(action_history: DataFrame, action_kinds: DataFrame, pages: DataFrame, run_us: int,
@@ -206,10 +216,11 @@ def opponent_update(opponent_history: DataFrame, batch: DataFrame, run_us: int)
     can name one opponent twice with different counts; such keys are set
     aside (see :func:`opponent_conflicts`) and their stored versions stay."""
     keys = ["player_id", "killed_player_id"]
+    batch = _materialised(unique_batch(batch, keys, "opponent batch", "set_aside"))
     if batch.isEmpty():
         return opponent_history
-    return scd2_update(opponent_history, unique_batch(batch, keys, "opponent batch", "set_aside"), keys,
-                       ["kills", "deaths", "headshots"], _run_ts(run_us), skip_keys_with_open_duplicates=True)
+    return scd2_update(opponent_history, batch, keys, ["kills", "deaths", "headshots"], _run_ts(run_us),
+                       skip_keys_with_open_duplicates=True)
 
 
 def opponent_snapshot(opponent_history: DataFrame, pages: DataFrame, run_us: int,
