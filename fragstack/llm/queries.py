@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragstack.llm import decontaminate, line_dedup, mixing, sharding
+from fragstack.llm import decontaminate, labelled, line_dedup, line_quality, mixing, near_dedup, sharding, toxicity
 from fragstack.sources.tables import read_table
 
 
@@ -39,3 +39,31 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, and the bytes of text in that shard."""
     return sharding.shard(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "shard", "shard_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document, named by its smallest doc_id."""
+    found = near_dedup.near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
+    named = lambda c: F.when(F.col(c) != near_dedup.LAST, F.col(c))
+    return found.select(named("place").alias("doc_id"), named("class_id").alias("class_id"))
+
+
+def _classified(scores: DataFrame, folds: int, held: int) -> DataFrame:
+    held_out = F.coalesce(labelled.fold(F.col("doc_id"), folds) == held, F.lit(False))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic; a third of the labels is held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").filter(labelled.fold(F.col("doc_id"), 3) != 1)
+    sample = labelled.labelled_sample(docs, labels, "toxic", toxicity.MAX_LABELLED)
+    return _classified(toxicity.score_toxicity(docs, sample), 3, 1)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality; a quarter of the labels is held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").filter(labelled.fold(F.col("doc_id"), 4) != 2)
+    sample = labelled.labelled_sample(docs, labels, "quality", line_quality.MAX_LABELLED)
+    return _classified(line_quality.score_quality(docs, sample), 4, 2)
