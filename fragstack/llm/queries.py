@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragstack.llm import decontaminate, labelled, line_dedup, line_quality, mixing, near_dedup, sharding, toxicity
+from fragstack.llm import decontaminate, labelled, line_dedup, line_quality, mixing, near_dedup, sharding, toxicity, url_filter
 from fragstack.sources.tables import read_table
 
 
@@ -67,3 +67,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").filter(labelled.fold(F.col("doc_id"), 4) != 2)
     sample = labelled.labelled_sample(docs, labels, "quality", line_quality.MAX_LABELLED)
     return _classified(line_quality.score_quality(docs, sample), 4, 2)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the rule that says so."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url")).select(
+        "page_id", "host", "path", "rule", "verdict", "score")
