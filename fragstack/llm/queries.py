@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragstack.llm import decontaminate, labelled, line_dedup, line_quality, mixing, near_dedup, sharding, toxicity, url_filter
+from fragstack.llm import decontaminate, labelled, line_dedup, line_quality, mixing, near_dedup, repeats, sharding, toxicity, url_filter
 from fragstack.sources.tables import read_table
 
 
@@ -73,3 +73,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and the rule that says so."""
     return url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url")).select(
         "page_id", "host", "path", "rule", "verdict", "score")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that every document loses because they repeat an earlier passage, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
