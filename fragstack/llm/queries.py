@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragstack.llm import decontaminate, labelled, line_dedup, line_quality, mixing, near_dedup, repeats, sharding, toxicity, url_filter
+from fragstack.llm import decontaminate, labelled, line_dedup, line_quality, mixing, near_dedup, neighbours, repeats, sharding, toxicity, url_filter
 from fragstack.sources.tables import read_table
 
 
@@ -53,12 +53,16 @@ def _classified(scores: DataFrame, folds: int, held: int) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def with_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with the probability ``score`` of being toxic, learned from two thirds of the labels in ``folder``."""
+    labels = read_table(spark, folder, "labels").filter(labelled.fold(F.col("doc_id"), 3) != 1)
+    return toxicity.score_toxicity(docs, labelled.labelled_sample(docs, labels, "toxic", toxicity.MAX_LABELLED))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic; a third of the labels is held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").filter(labelled.fold(F.col("doc_id"), 3) != 1)
-    sample = labelled.labelled_sample(docs, labels, "toxic", toxicity.MAX_LABELLED)
-    return _classified(toxicity.score_toxicity(docs, sample), 3, 1)
+    return _classified(with_toxicity(spark, docs, folder), 3, 1)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +83,8 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes that every document loses because they repeat an earlier passage, and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows of every 20th embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)

@@ -170,7 +170,7 @@ def hit_weight(text: str, tokens: list[re.Match], i: int) -> float:
 
 
 def measure(docs: DataFrame, terms: list[str], exceptions: list[str]) -> DataFrame:
-    """``docs`` with the weights of exact and near hits in each text (``MEASURES``), as log(1 + sum)."""
+    """``docs`` with ``_hits``: the weights of exact and near hits in each text (``MEASURES``), as log(1 + sum)."""
 
     @F.pandas_udf("exact double, near double")
     def hit_sums(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -187,19 +187,19 @@ def measure(docs: DataFrame, terms: list[str], exceptions: list[str]) -> DataFra
                             sums[row, kind - 1] += hit_weight(text, tokens, i)
             yield pd.DataFrame(np.log1p(sums), columns=list(MEASURES))
 
-    return docs.withColumn("_hits", hit_sums("text")).select(*docs.columns, "_hits.exact", "_hits.near")
+    return docs.withColumn("_hits", hit_sums("text"))
 
 
 def score_toxicity(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score``, the probability that a document is toxic, for every row of ``docs``.
+    """``docs`` with ``score``, the probability that a document is toxic.
 
     ``sample`` holds ``doc_id``, ``text`` and ``label`` of a bounded number of labelled documents."""
     sample = stored(sample.select("text", "label"), "toxicity-sample")
     terms, exceptions = learn_terms(sample)
-    rows = measure(sample, terms, exceptions).select("label", *MEASURES).toPandas()
+    rows = measure(sample, terms, exceptions).select("label", "_hits.*").toPandas()
     weights = UNTRAINED
     if rows["label"].nunique() == 2:
         weights = fit_logistic(rows[list(MEASURES)].to_numpy(float), rows["label"].to_numpy(float), penalty=0.1)
         weights[:-1] = np.maximum(weights[:-1], 0)  # a hit never makes a text less toxic
-    return measure(docs.select("doc_id", "text"), terms, exceptions).select(
-        "doc_id", probability([F.col(m) for m in MEASURES], weights).alias("score"))
+    score = probability([F.col(f"_hits.{m}") for m in MEASURES], weights)
+    return measure(docs, terms, exceptions).withColumn("score", score).drop("_hits")
