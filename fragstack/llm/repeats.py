@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragstack.llm.text import stored, text_hash
@@ -141,24 +141,34 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     again = spark.sparkContext.broadcast(mark_table(triggers.groupBy("key").count().filter("count > 1")))
 
     def known_phrases(p, place, key, begin):
-        keep = marked(again.value, p.trigger)
-        text = p.text[keep]
-        return {"trigger": p.trigger[keep].view(np.int64), "phrase": p.keys()[keep].view(np.int64), "place": place[text],
-                "text_key": key[text], "start": p.start[keep] - begin[text], "count": p.count[keep]}
-
-    found = stored(parse(docs, known_phrases, "trigger long, phrase long, place long, text_key long, start long, count long"), "phrases")
-    first = found.groupBy("trigger", "phrase").agg(F.min(F.struct("place", "start")).alias("first"))
-    first = stored(first, "first-phrases")
-    whole = found.join(first, ["trigger", "phrase"]).filter(F.struct("place", "start") > F.col("first"))
-    whole = whole.select("place", "text_key", "start", "count", F.lit(None).cast("long").alias("some"), F.lit(None).cast("long").alias("more"))
-    differ = first.join(first.groupBy("trigger").count().filter("count > 1"), "trigger")
+        keep = np.flatnonzero(marked(again.value, p.trigger))
+        text, phrase = p.text[keep], p.keys()[keep]
+        start = p.start[keep] - begin[text]
+        # A phrase that this batch holds earlier is a repeat already; only the first goes on to be compared, so a
+        # passage found everywhere doesn't end up in one task.
+        order = np.lexsort((start, place[text], phrase))
+        seen = np.zeros(len(keep), bool)
+        seen[order[1:]] = (phrase[order][1:] == phrase[order][:-1]) & (
+            (place[text][order][1:] != place[text][order][:-1]) | (start[order][1:] != start[order][:-1]))
+        trigger = p.trigger[keep]
+        return {"deal": np.where(seen, mix(phrase + np.arange(len(keep), dtype=np.uint64)), trigger).view(np.int64),
+                "trigger": np.where(seen, U(0), trigger).view(np.int64), "phrase": phrase.view(np.int64), "place": place[text],
+                "text_key": key[text], "start": start, "count": p.count[keep], "seen": seen}
+
+    found = parse(docs, known_phrases, "deal long, trigger long, phrase long, place long, text_key long, start long, count long, seen boolean")
+    group, content = Window.partitionBy("deal"), Window.partitionBy("deal", "phrase").orderBy("place", "start")
+    found = found.repartition("deal").withColumn("later", F.col("seen") | (F.rank().over(content) > 1)) \
+        .withColumn("differ", F.min("phrase").over(group) != F.max("phrase").over(group))
+    found = stored(found.filter("later or differ").select("trigger", "place", "text_key", "start", "count", "later"), "phrases")
+    whole = found.filter("later").select("place", "text_key", "start", "count", F.lit(None).cast("long").alias("some"), F.lit(None).cast("long").alias("more"))
+    differ = found.filter("not later")
 
     @F.pandas_udf("long")
     def occurrence_key(trigger, place, start):
         import pandas as pd
         return pd.Series(occurrence(trigger.to_numpy().view(np.uint64), place.to_numpy(), start.to_numpy()).view(np.int64))
 
-    edges = spark.sparkContext.broadcast(mark_table(differ.select(occurrence_key("trigger", "first.place", "first.start").alias("key"))))
+    edges = spark.sparkContext.broadcast(mark_table(differ.select(occurrence_key("trigger", "place", "start").alias("key"))))
 
     def edge_stretches(p, place, key, begin):
         keep = np.flatnonzero(marked(edges.value, occurrence(p.trigger, place[p.text], p.start - begin[p.text])))
@@ -171,8 +181,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     # Dealt by trigger once; what follows groups by trigger and more, so it needs no further shuffle.
     suffixes = parse(docs, edge_stretches, "trigger long, place long, text_key long, start long, stretches array<long>") \
         .repartition("trigger").select("trigger", "place", "text_key", "start", F.posexplode("stretches").alias("i", "stretch"))
-    earliest = suffixes.groupBy("trigger", "stretch").agg(F.min(F.struct("place", (F.col("start") + F.col("i")).alias("at"))).alias("first"))
-    later = suffixes.join(earliest, ["trigger", "stretch"]).filter(F.struct("place", (F.col("start") + F.col("i")).alias("at")) > F.col("first"))
+    ranked = Window.partitionBy("trigger", "stretch").orderBy("place", F.col("start") + F.col("i"))
+    later = suffixes.withColumn("r", F.rank().over(ranked)).filter(F.col("r") > 1)
     bit = lambda shift: F.expr(f"shiftleft(1L, i - {shift})")
     partly = later.groupBy("trigger", "place", "text_key", "start").agg(
         F.bit_or(F.when(F.col("i") < 60, bit(0)).otherwise(F.lit(0).cast("long"))).alias("some"),
@@ -210,7 +220,7 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``, the bytes that stay."""
     text: Column = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("place"), text_hash(F.col("text")).alias("text_key"),
+    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.shiftrightunsigned(text_hash(F.col("text")), 32).alias("text_key"),
                        text.alias("text"), F.octet_length(text).cast("long").alias("size"))
     found = find_repeats(rows.drop("doc_id")).groupBy("place", "text_key").agg(
         F.collect_list(F.struct("start", "count", "some", "more")).alias("found"))
