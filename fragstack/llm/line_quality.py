@@ -13,6 +13,7 @@ bytes. A null or empty text is one empty line.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -178,8 +179,13 @@ def score_quality(docs: DataFrame, sample: DataFrame) -> DataFrame:
         return docs.select("doc_id", F.lit(0.5).alias("score"))
     texts, labels = fit["text"].tolist(), fit["label"].to_numpy(int)
     # One half fits the field; the other shows how its results relate to labels.
-    field = fit_field(texts[::2], labels[::2])
-    weights = fit_logistic(log_odds(field.quality(*utf8(texts[1::2])))[:, None], labels[1::2], penalty=0.1)
+    half = np.array([zlib.crc32((t or "").encode()) % 2 == 0 for t in texts])
+    if len(set(labels[half])) < 2 or len(set(labels[~half])) < 2:
+        half[:] = True  # too few labels to keep any back
+    pick = lambda mask: [t for t, m in zip(texts, mask) if m]
+    field = fit_field(pick(half), labels[half])
+    rest = ~half if not half.all() else half
+    weights = fit_logistic(log_odds(field.quality(*utf8(pick(rest))))[:, None], labels[rest], penalty=0.1)
 
     @F.pandas_udf("double")
     def line_quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -24,7 +24,7 @@ from fragstack.llm.text import broadcast_if_small, stored, text_hash
 
 MAX_EPOCHS = 3
 SHARES = (5, 2, 1)
-BIN_DOCUMENTS = 20_000
+BIN_DOCUMENTS = 2_000
 BROADCAST_SOURCES = 100_000
 
 

@@ -209,7 +209,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
         return asked.select("query_id", F.lit(1).alias("rank"), F.col("query_id").alias("vec_id"), F.lit(0.0).alias("score"))
     queries = asked.select("node").distinct()
     found = search(build_graph(nodes), nodes, queries)
-    found = found.union(queries.select("node", "node"))  # the other rows with the query's own vector
+    # The other rows with the query's own vector count too.
+    found = found.union(queries.select("node", F.col("node").alias("id"))).distinct()
     x = first.select(F.col("node").alias("query"), F.col("embedding").alias("x"))
     y = first.select(F.col("node").alias("id"), F.col("embedding").alias("y"))
     product = F.aggregate(F.zip_with("x", "y", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda s, p: s + p)

@@ -194,12 +194,16 @@ def score_toxicity(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """``docs`` with ``score``, the probability that a document is toxic.
 
     ``sample`` holds ``doc_id``, ``text`` and ``label`` of a bounded number of labelled documents."""
-    sample = stored(sample.select("text", "label"), "toxicity-sample")
-    terms, exceptions = learn_terms(sample)
-    rows = measure(sample, terms, exceptions).select("label", "_hits.*").toPandas()
+    part = F.pmod(F.xxhash64("text"), F.lit(4))
+    sample = stored(sample.select("text", "label", part.alias("part")), "toxicity-sample")
+    # Terms come from three quarters; the last shows what hits mean in texts that had no say in them.
+    terms, exceptions = learn_terms(sample.filter("part > 0"))
+    rows = measure(sample.filter("part = 0"), terms, exceptions).select("label", "_hits.*").toPandas()
     weights = UNTRAINED
     if rows["label"].nunique() == 2:
         weights = fit_logistic(rows[list(MEASURES)].to_numpy(float), rows["label"].to_numpy(float), penalty=0.1)
         weights[:-1] = np.maximum(weights[:-1], 0)  # a hit never makes a text less toxic
+        if not rows.loc[rows["label"] == 0, "near"].any():
+            weights[1] = max(weights[:2])  # no clean text speaks against misspelled terms
     score = probability([F.col(f"_hits.{m}") for m in MEASURES], weights)
     return measure(docs, terms, exceptions).withColumn("score", score).drop("_hits")
