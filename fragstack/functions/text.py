@@ -9,6 +9,9 @@ Java's ``\\s`` misses no-break spaces, so an explicit class is used.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -93,28 +96,31 @@ def number(c: Column | str, what: str, row: Column) -> Column:
     return required(try_number(c), what, row)
 
 
-_NAMED_ENTITIES = {
-    # Named character references decoded in row text and links.
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ",
-}
+# Named character references; the frequent ones come first because a map is searched in order.
+_FREQUENT = ("amp", "lt", "gt", "quot", "apos", "nbsp")
+_NAMED_ENTITIES = json.dumps({name: html5[f"{name};"] for name in _FREQUENT} | {
+    name[:-1]: text for name, text in html5.items() if name.endswith(";")})
 _ENTITY_PIECES = "&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[a-zA-Z][a-zA-Z0-9]*;|[^&]+|&"
 
 
-def _code_point_text(hex_digits: Column) -> Column:
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "utf-32")
+def _code_point_text(digits: Column, base: int) -> Column:
+    """The character with that number; U+FFFD for zero, surrogates and numbers beyond Unicode."""
+    code = F.conv(digits, base, 10).cast("bigint")
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    return F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0")), "utf-32")
 
 
 def decode_entities(c: Column | str) -> Column:
     """Decode character references in one pass (``&amp;lt;`` gives ``&lt;``)."""
     s = col_of(c)
-    named = F.create_map(*[x for k, v in _NAMED_ENTITIES.items() for x in (F.lit(k), F.lit(v))])
+    named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
 
     def decode_piece(p: Column) -> Column:
         body = F.substring(p, 2, F.length(p) - 2)
         is_hex = p.startswith("&#x") | p.startswith("&#X")
         return (
-            F.when(is_hex, _code_point_text(F.substring(body, 3, 6)))
-            .when(p.startswith("&#"), _code_point_text(F.conv(F.substring(body, 2, 7), 10, 16)))
+            F.when(is_hex, _code_point_text(F.substring(body, 3, 6), 16))
+            .when(p.startswith("&#"), _code_point_text(F.substring(body, 2, 7), 10))
             .when(p.startswith("&") & p.endswith(";") & (F.length(p) > 2),
                   F.coalesce(F.try_element_at(named, body), p))
             .otherwise(p)

@@ -22,17 +22,14 @@ def instant_to_local(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
     )
 
 
-def literal_instant_to_local(run_at, zone: str = LOCAL_ZONE) -> Column:
-    """A Python datetime instant as zoneless wall time in ``zone``."""
-    return instant_to_local(F.lit(run_at).cast("timestamp"), zone)
-
-
 def server_text_to_local(text: Column | str, row: Column,
                          source_zone: str = SERVER_ZONE, zone: str = LOCAL_ZONE) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` server wall time and express it as ``zone`` wall time.
 
     Unreadable times fail the job."""
-    parsed = F.try_to_timestamp(strip(text), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    # Straight to a zoneless time: hours that the session's zone skips exist on the server.
+    value = strip(text)
+    parsed = F.when(value.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), value.try_cast("timestamp_ntz"))
     checked = required(parsed, "event time", row)
     return F.convert_timezone(F.lit(source_zone), F.lit(zone), checked)
 

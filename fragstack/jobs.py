@@ -173,7 +173,7 @@ def snapshot_action_history(spark, folder, run_at=None):
 
 def snapshot_opponent_history(spark, folder, run_at=None):
     pages, run = _pages_and_run(spark, folder, run_at)
-    nxt = LD.opponent_snapshot(_t(spark, folder, "opponent_history"), pages, run)
+    nxt = LD.opponent_snapshot(_t(spark, folder, "opponent_history"), pages, run, conflicts="set_aside")
     return nxt.select("player_id", "killed_player_id", "kills", "deaths", "headshots", "valid_from", "valid_to")
 
 

@@ -24,8 +24,8 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rtol: f
 
     ``nodes(node)`` lists every node once; ``edges(src, dst, weight)`` holds
     positive weights. Iteration stops when no node's normalised score changed
-    by more than ``rtol`` relative over ``check_every`` steps, or after
-    ``max_iter``. The test is per node, so it holds however many nodes there
+    by more than ``rtol`` relative over ``check_every`` steps; after ``max_iter``
+    steps without that it fails. The test is per node, so it holds however many nodes there
     are (every score is at least (1-d)/N)."""
     spark = nodes.sparkSession
     shared_dir(spark)  # reliable checkpoints go to the cluster's shared folder
@@ -65,4 +65,6 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rtol: f
         prev_s = cur_s
         if change is not None and change < rtol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {max_iter} steps; raise max_iter")
     return prev_s.select(F.col("node").alias("player_id"), F.col("s").alias("score"))

@@ -209,14 +209,16 @@ def opponent_batch(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER,
     return rows.withColumn("created_at", _run_ts(run_us))
 
 
-def opponent_update(opponent_history: DataFrame, batch: DataFrame, run_us: int) -> DataFrame:
+def opponent_update(opponent_history: DataFrame, batch: DataFrame, run_us: int,
+                    conflicts: str = "fail") -> DataFrame:
     """Next opponent history keyed by (player, opponent).
 
     Keys stored with two open versions are left alone. A kill-statistics list
-    can name one opponent twice with different counts; such keys are set
-    aside (see :func:`opponent_conflicts`) and their stored versions stay."""
+    can name one opponent twice with different counts. Such a key fails the job,
+    which names it; with ``conflicts="set_aside"`` its stored versions stay and
+    :func:`opponent_conflicts` lists it."""
     keys = ["player_id", "killed_player_id"]
-    batch = _materialised(unique_batch(batch, keys, "opponent batch", "set_aside"))
+    batch = _materialised(unique_batch(batch, keys, "opponent batch", conflicts))
     if batch.isEmpty():
         return opponent_history
     return scd2_update(opponent_history, batch, keys, ["kills", "deaths", "headshots"], _run_ts(run_us),
@@ -224,8 +226,8 @@ def opponent_update(opponent_history: DataFrame, batch: DataFrame, run_us: int)
 
 
 def opponent_snapshot(opponent_history: DataFrame, pages: DataFrame, run_us: int,
-                      focus: int = FOCUS_PLAYER) -> DataFrame:
-    return opponent_update(opponent_history, opponent_batch(pages, run_us, focus), run_us)
+                      focus: int = FOCUS_PLAYER, conflicts: str = "fail") -> DataFrame:
+    return opponent_update(opponent_history, opponent_batch(pages, run_us, focus), run_us, conflicts)
 
 
 def opponent_conflicts(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER) -> DataFrame:
@@ -245,16 +247,16 @@ def event_batch(event_kinds: DataFrame, pages: DataFrame, run_us: int) -> DataFr
 
 def append_event_log(event_log: DataFrame, event_kinds: DataFrame, pages: DataFrame, run_us: int) -> DataFrame:
     """The run's rows that a per-player high-water append adds to the event log."""
-    return append_batch(event_log, event_batch(event_kinds, pages, run_us))
+    return append_batch(event_log, event_batch(event_kinds, pages, run_us), _run_ts(run_us))
 
 
 def append_run_to_event_log(spark: SparkSession, event_log_path: str, event_kinds: DataFrame,
                             pages: DataFrame, run_us: int) -> int:
     """Append a run's new events to the date-partitioned event log at ``event_log_path``.
 
-    Rows are chosen against the stored high-water marks, so running the same
-    run again (also after a stop midway) appends nothing twice. Returns the
-    number of rows appended."""
+    Rows are chosen against the marks of the other loads and the rows this run
+    already stored: repeating a run completes it after a stop midway and
+    appends nothing twice. Returns the number of rows appended."""
     from pyspark.sql import Observation
 
     stored = read_event_log(spark, event_log_path) if _exists(spark, event_log_path) else \
@@ -409,9 +411,9 @@ def replay_all_fetch_runs(spark: SparkSession, pages: DataFrame, event_kinds: Da
             "ranking_history": ranking_update(state["ranking_history"], batch["leaderboard"], run_us),
             "weapon_history": weapon_update(state["weapon_history"], dimension, batch["weapons"], run_us),
             "action_history": action_update(state["action_history"], batch["actions"], run_us),
-            "opponent_history": opponent_update(state["opponent_history"], batch["opponents"], run_us),
+            "opponent_history": opponent_update(state["opponent_history"], batch["opponents"], run_us, "set_aside"),
             "weapon_names": dimension,
-            "event_log": state["event_log"].unionByName(append_batch(state["event_log"], batch["events"])),
+            "event_log": state["event_log"].unionByName(append_batch(state["event_log"], batch["events"], _run_ts(run_us))),
             "daily_sessions": upsert_sessions(state["daily_sessions"], batch["sessions"]),
         }
         run_dir = f"{out_dir}/run-{i:04d}"

@@ -6,7 +6,7 @@ part files). Reading through Spark keeps filters and column pruning at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TABLES = (
@@ -36,3 +36,9 @@ def small_side(df: DataFrame, limit: int = LOOKUP_LIMIT_ROWS) -> DataFrame:
 def current_versions(history: DataFrame) -> DataFrame:
     """Open versions of a type-2 history table."""
     return history.filter(F.col("valid_to").isNull())
+
+
+def latest_versions(history: DataFrame, key: str = "player_id") -> DataFrame:
+    """One open version per key: the latest by valid_from, then scd_id, should a key have several."""
+    order = Window.partitionBy(key).orderBy(F.desc("valid_from"), F.desc("scd_id"))
+    return current_versions(history).withColumn("_n", F.row_number().over(order)).filter("_n = 1").drop("_n")

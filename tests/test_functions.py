@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fragstack.functions import text as T
 from fragstack.functions.categories import play_style, session_quality, weapon_category
 from fragstack.functions.ratios import rounded_ratio, safe_ratio
+from fragstack.functions.time import server_text_to_local
 
 
 def one(spark, expr, schema="a string"):
@@ -64,3 +65,22 @@ def test_labels(spark):
     s = spark.createDataFrame([(0.6, 0.4), (0.3, 0.5), (None, 0.6), (0.7, None), (0.2, 0.7)], "r double, s double")
     assert [r.p for r in s.select(play_style("r", "s").alias("p")).collect()] == [
         "mixed", "sniper_soft", "mixed", "rifle_strong", "sniper_strong"]
+
+
+def test_named_and_invalid_references(spark):
+    text = "&eacute;&hellip;&copy;&#233;&#xE9;|&#9999999;&#0;&#xD800;|&nosuch;&amp;lt;"
+    df = spark.createDataFrame([(text,)], "a string")
+    assert df.select(T.decode_entities("a").alias("v")).first().v == "é…©éé|���|&nosuch;&lt;"
+
+
+def test_server_times_do_not_depend_on_the_session_zone(spark):
+    # Warsaw skips 02:30 on that day, Moscow does not.
+    df = spark.createDataFrame([("2025-03-30 02:30:00",), (" 2025-01-05 12:00:00 ",)], "a string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "Europe/Warsaw"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            got = [str(r.v) for r in df.select(server_text_to_local("a", F.col("a")).alias("v")).collect()]
+            assert got == ["2025-03-30 00:30:00", "2025-01-05 10:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -1,12 +1,15 @@
 """Load jobs over the given tables: replays change nothing, writes round-trip exactly."""
 
+import datetime
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fragstack import jobs
+from fragstack.operators.scd2 import scd2_update
 from fragstack.plans import events as E
 from fragstack.plans.event_log import replay_event_log_high_water
 from fragstack.plans import extract as X
@@ -141,3 +144,40 @@ def test_raw_tables_csv_round_trip(spark, tables):
     for name in ("players", "events", "weapons"):
         back = read_csv(spark, f"{out}/{name}", raw[name].schema)
         assert sorted(back.collect()) == sorted(raw[name].collect()), name
+
+
+def test_repeating_a_stopped_append_completes_it(spark, tables):
+    """A load of which only each player's last day was stored ends up with the rows of an unbroken load."""
+    _, read, pages, run = tables
+    log, kinds = read("event_log"), read("event_kinds")
+    whole = LD.append_event_log(log, kinds, pages, run).cache()
+    last_day = whole.groupBy("player_id").agg(F.max(F.to_date("event_timestamp")).alias("day"))
+    part = whole.join(last_day, "player_id").filter(F.to_date("event_timestamp") == F.col("day")).select(*whole.columns).cache()
+    rest = LD.append_event_log(log.unionByName(part), kinds, pages, run)
+    assert 0 < part.count() < whole.count()
+    assert Counter(part.unionByName(rest).collect()) == Counter(whole.collect())
+
+
+def test_conflicting_opponents_fail_unless_set_aside(spark, tables):
+    _, read, pages, run = tables
+    assert LD.opponent_conflicts(pages, run).count() > 0
+    with pytest.raises(Exception, match="conflicting rows for key"):
+        LD.opponent_snapshot(read("opponent_history"), pages, run).count()
+    assert LD.opponent_snapshot(read("opponent_history"), pages, run, conflicts="set_aside").count() > 0
+
+
+def test_several_open_versions_give_one_new_version(spark):
+    schema = "scd_id string, k long, v long, updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    day = datetime.datetime(2025, 1, 1)
+    stored = [("a", 1, 10, day, day, None), ("b", 1, 11, day, day, None), ("c", 2, 20, day, day, None), ("d", 2, 21, day, day, None)]
+    at = F.lit("2025-01-02 00:00:00").cast("timestamp_ntz")
+    batch = spark.createDataFrame([(1, 12), (2, 21), (3, 30)], "k long, v long")
+    got = scd2_update(spark.createDataFrame(stored, schema), batch, ["k"], ["v"], at).collect()
+    assert len({r.scd_id for r in got}) == len(got)
+    assert sorted((r.k, r.v) for r in got if r.valid_to is None) == [(1, 12), (2, 21), (3, 30)]
+
+
+def test_each_player_has_one_tier(spark):
+    folder = data_dir("odd")
+    tiers = jobs.player_skill_tiers(spark, folder)
+    assert tiers.count() == tiers.select("player_id").distinct().count()
