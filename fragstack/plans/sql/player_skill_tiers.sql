@@ -33,6 +33,7 @@ WITH o AS (
   SELECT r.player_id, s.play_style, r.rank
   FROM ranking_history r JOIN styles s ON r.player_id = s.player_id
   WHERE r.valid_to IS NULL
+  QUALIFY row_number() OVER (PARTITION BY r.player_id ORDER BY r.valid_from DESC, r.scd_id DESC) = 1
 ), t AS (
   SELECT *, row_number() OVER (PARTITION BY play_style ORDER BY rank, player_id) AS position,
          ntile(5) OVER (PARTITION BY play_style ORDER BY rank, player_id) AS tier
