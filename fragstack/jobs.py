@@ -21,8 +21,9 @@ from fragstack.plans import history as H
 from fragstack.plans import loads as LD
 from fragstack.plans import pages as P
 from fragstack.plans import players as PL
+from fragstack.plans import warehouse as W
 from fragstack.session import new_work_dir
-from fragstack.sources.tables import read_table
+from fragstack.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,7 +96,7 @@ def extract_event_rows(spark, folder, run_at=None):
 
 def extract_raw_tables_from_pages(spark, folder, run_at=None):
     pages, run = _pages_and_run(spark, folder, run_at)
-    return LD.raw_table_summary(LD.extract_raw_tables(pages, run))
+    return LD.raw_tables_as_one(LD.extract_raw_tables(pages, run))
 
 
 def drop_failed_players(spark, folder, run_at=None):
@@ -187,6 +188,14 @@ def upsert_daily_sessions(spark, folder, run_at=None):
     return LD.upsert_daily_sessions(_t(spark, folder, "daily_sessions"), pages, run)
 
 
+def load_fetch_run(spark, folder, run_at=None):
+    """Load a run into a new warehouse that starts with the folder's tables; returns the changes per table."""
+    pages, run = _pages_and_run(spark, folder, run_at)
+    base = new_work_dir(spark, "warehouse")
+    W.publish(spark, base, 0, {name: [table_path(folder, name)] for name in W.TABLES if name != "leaderboard"})
+    return W.load_fetch_run(spark, base, pages, _t(spark, folder, "event_kinds"), _t(spark, folder, "action_kinds"), run)
+
+
 def replay_all_fetch_runs(spark, folder):
     out = new_work_dir(spark, "replay")
     return LD.replay_all_fetch_runs(spark, _t(spark, folder, "site_pages"), _t(spark, folder, "event_kinds"),
@@ -260,6 +269,10 @@ def history_integrity_audit(spark, folder):
     return H.history_integrity_audit({name: _t(spark, folder, name) for name in H.HISTORY_KEYS})
 
 
+def monthly_leaderboards(spark, folder):
+    return H.monthly_leaderboards(_t(spark, folder, "ranking_history"))
+
+
 def opponent_nemesis(spark, folder):
     return H.opponent_nemesis(_t(spark, folder, "opponent_history"))
 
@@ -311,6 +324,14 @@ def weapon_death_impact(spark, folder):
     return E.weapon_death_impact(_log(spark, folder))
 
 
+def awp_death_effect(spark, folder):
+    return E.awp_death_effect(_log(spark, folder))
+
+
+def reconcile_daily_sessions(spark, folder):
+    return D.reconcile_daily_sessions(_t(spark, folder, "daily_sessions"), _log(spark, folder))
+
+
 def weapon_kills_from_log(spark, folder):
     return E.weapon_kills_from_log(_log(spark, folder))
 

@@ -52,11 +52,13 @@ def _recent(field: Column) -> Column:
     return F.substring(t, 2, F.length(t) - 3)
 
 
-def player_profiles(profiles: DataFrame, sides: DataFrame, strict: bool = True) -> DataFrame:
-    """Typed profile values with all-time and 30-day splits and team-join counts."""
+def player_profiles(profiles: DataFrame, sides: DataFrame | None, strict: bool = True) -> DataFrame:
+    """Typed profile values with all-time and 30-day splits and team-join counts.
+
+    Without ``sides``, ``profiles`` holds the raw team-join texts as well."""
     row = _label("player", F.col("player_id"))
     num = _reader(strict, row)
-    df = profiles.join(sides, "player_id", "left")
+    df = profiles if sides is None else profiles.join(sides, "player_id", "left")
     fpm = T.try_double(T.last_field("frags_per_minute"))
     if strict:
         fpm = T.required(fpm, "frags_per_minute", row)

@@ -145,16 +145,18 @@ def player_roster(links: DataFrame, focus: int = FOCUS_PLAYER) -> DataFrame:
 
 
 def page_checks(pages: DataFrame, run_us: int) -> DataFrame:
-    """Per player of a run: whether each page the load needs was fetched with status 200."""
+    """Per player of a run: whether the profile was fetched with status 200 and the other pages at all.
+
+    A failed fetch of the others counts as a page without rows."""
     kind = P.page_kind("url")
     ok = F.col("status") == 200
     killstats_page = try_cast(P.url_param("url", "playerkills_page"), "int")
     run = pages.filter(F.col("fetched_at") == P.run_instant(run_us)).select(
         try_cast(P.url_param("url", "player"), "bigint").alias("player_id"),
         (ok & (kind == "profile")).alias("profile_ok"),
-        (ok & (kind == "actions")).alias("actions_ok"),
-        (ok & (kind == "weapons")).alias("weapons_ok"),
-        (ok & (kind == "opponents") & (killstats_page == 1)).alias("opponents_ok"),
+        (kind == "actions").alias("actions_ok"),
+        (kind == "weapons").alias("weapons_ok"),
+        ((kind == "opponents") & (killstats_page == 1)).alias("opponents_ok"),
     ).filter(F.col("player_id").isNotNull())
     return run.groupBy("player_id").agg(*[F.max(c).alias(c) for c in
                                           ("profile_ok", "actions_ok", "weapons_ok", "opponents_ok")])

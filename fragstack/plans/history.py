@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragstack.functions.ratios import safe_ratio
+from fragstack.operators.positions import positions_within
 from fragstack.sources.tables import current_versions, small_side
 
 # Key columns of each history table.
@@ -72,6 +73,28 @@ def history_integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def monthly_leaderboards(ranking_history: DataFrame) -> DataFrame:
+    """The leaderboard at the end of every month, with the places each player won since the month before.
+
+    A version lists the months it was in force at the end of, so no join with a calendar is needed;
+    equal ranks share a place. Places come from range partitions, as a board may hold every player."""
+    last = ranking_history.agg(F.trunc(F.max("valid_from"), "month")).first()[0]
+    first_month = F.trunc("valid_from", "month")
+    closed = F.add_months(F.trunc("valid_to", "month"), -1)
+    last_month = F.least(F.coalesce(closed, F.lit(last)), F.lit(last))
+    months = F.when(first_month <= last_month, F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH")))
+    version = F.struct("valid_from", "scd_id", "player_name", "rank")
+    boards = ranking_history.select("player_id", version.alias("v"), F.explode(months).alias("month")) \
+        .groupBy("month", "player_id").agg(F.max("v").alias("v")).select("month", "player_id", "v.player_name", "v.rank")
+    placed = positions_within(boards, ["month"], ["rank", "player_id"])
+    placed = placed.withColumn("place", F.min("position").over(Window.partitionBy("month", "rank")))
+    before = Window.partitionBy("player_id").orderBy("month")
+    previous = F.when(F.lag("month").over(before) == F.add_months("month", -1), F.lag("place").over(before))
+    return placed.withColumn("previous_place", previous).select(
+        "month", "player_id", "player_name", "rank", "place", "previous_place",
+        (F.col("previous_place") - F.col("place")).alias("places_won"))
+
+
 def opponent_nemesis(opponent_history: DataFrame) -> DataFrame:
     """Per player, the opponent with most deaths against (ties to the smaller id)."""
     pairs = current_versions(opponent_history).groupBy("player_id", "killed_player_id").agg(

@@ -53,7 +53,7 @@ def profiles_checked(pages: DataFrame, run_us: int) -> DataFrame:
 
 def players_kept(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER,
                  profiles: DataFrame | None = None) -> DataFrame:
-    """Roster players whose profile, actions, weapons and first kill-statistics page all read.
+    """Roster players whose profile reads and whose actions, weapons and first kill-statistics pages were fetched.
 
     ``profiles`` may pass in :func:`profiles_checked` of the run when it is
     already at hand. Raises :class:`FocusPlayerFailed` when the focus player
@@ -239,8 +239,13 @@ def opponent_conflicts(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER)
 
 def event_batch(event_kinds: DataFrame, pages: DataFrame, run_us: int) -> DataFrame:
     """Cleaned event rows of the run with type ids and the load stamp."""
+    return typed_events(X.event_rows(pages, run_us), event_kinds, run_us)
+
+
+def typed_events(rows: DataFrame, event_kinds: DataFrame, run_us: int) -> DataFrame:
+    """Event-log rows from a run's raw event rows."""
     kinds = event_kinds.select("event", "event_type_id")
-    return C.events(X.event_rows(pages, run_us)).join(small_side(kinds), "event", "left").select(
+    return C.events(rows).join(small_side(kinds), "event", "left").select(
         _run_ts(run_us).alias("created_at"), "player_id", "event_timestamp", "event_index",
         "event_type_id", "description")
 
@@ -274,7 +279,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def session_batch(pages: DataFrame, run_us: int) -> DataFrame:
-    return C.daily_sessions(X.session_rows(pages, run_us)).select(
+    return typed_sessions(X.session_rows(pages, run_us), run_us)
+
+
+def typed_sessions(rows: DataFrame, run_us: int) -> DataFrame:
+    """Daily-session rows from a run's raw session rows."""
+    return C.daily_sessions(rows).select(
         "player_id", "date", F.col("experience_change").alias("collected_experience"), "experience",
         "kills", "deaths", "headshots", "time_played_in_minutes", _run_ts(run_us).alias("created_at"))
 
@@ -324,10 +334,11 @@ def write_raw_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
         write_csv(df, f"{out_dir}/{name}")
 
 
-def raw_table_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows per raw table and player, one long table."""
-    parts = [df.groupBy("player_id").agg(F.count("*").alias("rows")).select(
-        F.lit(name).alias("table_name"), "player_id", "rows") for name, df in tables.items()]
+def raw_tables_as_one(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row of the raw tables in one long table; ``fields`` holds a row's texts as JSON."""
+    parts = [df.select(F.lit(name).alias("table_name"), "player_id",
+                       F.to_json(F.struct(*[c for c in df.columns if c != "player_id"])).alias("fields"))
+             for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
