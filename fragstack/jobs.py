@@ -196,6 +196,13 @@ def load_fetch_run(spark, folder, run_at=None):
     return W.load_fetch_run(spark, base, pages, _t(spark, folder, "event_kinds"), _t(spark, folder, "action_kinds"), run)
 
 
+def backfill_event_log(spark, folder):
+    """Recover lost events into a new warehouse that starts with the folder's event log."""
+    base = new_work_dir(spark, "warehouse")
+    W.publish(spark, base, 0, {"event_log": [table_path(folder, "event_log")]})
+    return W.backfill_event_log(spark, base, _t(spark, folder, "site_pages"), _t(spark, folder, "event_kinds"))
+
+
 def replay_all_fetch_runs(spark, folder):
     out = new_work_dir(spark, "replay")
     return LD.replay_all_fetch_runs(spark, _t(spark, folder, "site_pages"), _t(spark, folder, "event_kinds"),
@@ -269,6 +276,12 @@ def history_integrity_audit(spark, folder):
     return H.history_integrity_audit({name: _t(spark, folder, name) for name in H.HISTORY_KEYS})
 
 
+def weapon_dimension_conflicts(spark, folder):
+    # Page ids are unique within a table only, so each table is read on its own.
+    shown = [X.weapon_names_shown(_t(spark, folder, name)) for name in ("site_pages", "weapon_page_archive")]
+    return H.weapon_dimension_conflicts(_t(spark, folder, "weapon_names"), shown[0].unionByName(shown[1]))
+
+
 def monthly_leaderboards(spark, folder):
     return H.monthly_leaderboards(_t(spark, folder, "ranking_history"))
 

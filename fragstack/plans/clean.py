@@ -175,12 +175,14 @@ def daily_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def events(rows: DataFrame) -> DataFrame:
-    """Typed history rows: Warsaw time, event name and description without dots; noise removed."""
+def events(rows: DataFrame, *keep: str) -> DataFrame:
+    """Typed history rows: Warsaw time, event name and description without dots; noise removed.
+
+    The columns ``keep`` of ``rows`` come along."""
     row = _label("player", F.col("player_id"), "event", F.col("event_index"))
     v = F.col("value")
     typed = rows.select(
-        "player_id", "event_index",
+        *keep, "player_id", "event_index",
         server_text_to_local(T.line(v, 0), row).alias("event_timestamp"),
         T.strip(T.line(v, 1)).alias("event"),
         F.replace(T.strip(T.line(v, 2)), F.lit("."), F.lit("")).alias("description"),

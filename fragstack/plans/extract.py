@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fragstack.functions import text as T
 from fragstack.functions.text import try_cast
 from fragstack.plans import pages as P
 from fragstack.sources.tables import small_side
@@ -71,6 +72,18 @@ def weapon_rows(pages: DataFrame, run_us: int) -> DataFrame:
     )
 
 
+def weapon_names_shown(pages: DataFrame) -> DataFrame:
+    """Picture name, displayed name (lower case, stripped) and fetch time of the weapons in every run's pages.
+
+    Rows that lack one of the names are left out."""
+    rows = _rows_from(P.run_pages(pages, None, ["weapons"]), 0, 1, "fetched_at")
+    return rows.select(
+        weapon_name_from_image(F.col("row.src")).alias("weapon_name"),
+        F.lower(T.strip(T.line(F.col("row.text"), 2))).alias("displayed_name"),
+        "fetched_at",
+    ).filter("weapon_name != '' and displayed_name != ''")
+
+
 def opponent_rows(pages: DataFrame, run_us: int) -> DataFrame:
     _, parsed = P.kept_paged_pages(pages, run_us, "killstats")
     rows = _rows_from(parsed, 0, 1, "player_id", "page")
@@ -87,17 +100,23 @@ def session_rows(pages: DataFrame, run_us: int) -> DataFrame:
 
 
 def event_rows(pages: DataFrame, run_us: int) -> DataFrame:
-    """Event-history rows; ``event_index`` counts a player's rows across its pages in page order.
+    """Event-history rows; ``event_index`` counts a player's rows across its pages in page order."""
+    return event_rows_by_run(pages, run_us).drop("fetched_at")
+
+
+def event_rows_by_run(pages: DataFrame, run_us: int | None = None) -> DataFrame:
+    """Event-history rows of every run (or of ``run_us``) with its ``fetched_at``.
 
     Offsets come from a running sum over the narrow page rows (one row per
     page), not over events, so the per-player window stays small."""
     kept, parsed = P.kept_paged_pages(pages, run_us, "playerhistory", links=False)
-    by_page = Window.partitionBy("player_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = kept.select("player_id", "page", F.coalesce(F.sum(F.col("table0_rows") - 1).over(by_page),
-                                                          F.lit(0)).alias("_offset"))
-    rows = _rows_from(parsed, 0, 1, "player_id", "page")
-    return rows.join(small_side(offsets), ["player_id", "page"]).select(
-        "player_id",
+    by_page = (Window.partitionBy("player_id", "fetched_at").orderBy("page")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = kept.select("page_id", F.coalesce(F.sum(F.col("table0_rows") - 1).over(by_page),
+                                                F.lit(0)).alias("_offset"))
+    rows = _rows_from(parsed, 0, 1, "page_id", "player_id", "fetched_at")
+    return rows.join(small_side(offsets), "page_id").select(
+        "fetched_at", "player_id",
         (F.col("_offset") + F.col("row_index")).cast("bigint").alias("event_index"),
         F.col("row.text").alias("value"),
     )

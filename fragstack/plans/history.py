@@ -73,6 +73,22 @@ def history_integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def weapon_dimension_conflicts(weapon_names: DataFrame, shown: DataFrame) -> DataFrame:
+    """Pairs of a weapon's picture name and displayed name of which one also occurs with another partner.
+
+    ``shown`` holds weapon_name, displayed_name and fetched_at of all runs. Such pairs split one weapon
+    over several ids of the dimension, or mix several weapons under one. The windows run over distinct
+    pairs, of which there are about as many as weapons."""
+    pairs = shown.groupBy("weapon_name", "displayed_name").agg(
+        F.countDistinct("fetched_at").alias("runs"), F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"))
+    partners = lambda name: F.count("*").over(Window.partitionBy(name))
+    pairs = pairs.withColumn("_displayed", partners("weapon_name")).withColumn("_pictures", partners("displayed_name"))
+    ids = weapon_names.groupBy("weapon_name").agg(F.min("weapon_id").alias("weapon_id"))
+    return pairs.filter("_displayed > 1 or _pictures > 1").join(ids, "weapon_name", "left").select(
+        "weapon_name", "displayed_name", "weapon_id", "runs", "first_seen", "last_seen")
+
+
 def monthly_leaderboards(ranking_history: DataFrame) -> DataFrame:
     """The leaderboard at the end of every month, with the places each player won since the month before.
 

@@ -250,6 +250,13 @@ def typed_events(rows: DataFrame, event_kinds: DataFrame, run_us: int) -> DataFr
         "event_type_id", "description")
 
 
+def events_of_all_runs(pages: DataFrame, event_kinds: DataFrame) -> DataFrame:
+    """Event-log columns, without the load stamp, of every run's event histories, with ``fetched_at``."""
+    kinds = event_kinds.select("event", "event_type_id")
+    return C.events(X.event_rows_by_run(pages), "fetched_at").join(small_side(kinds), "event", "left").select(
+        "fetched_at", "player_id", "event_timestamp", "event_index", "event_type_id", "description")
+
+
 def append_event_log(event_log: DataFrame, event_kinds: DataFrame, pages: DataFrame, run_us: int) -> DataFrame:
     """The run's rows that a per-player high-water append adds to the event log."""
     return append_batch(event_log, event_batch(event_kinds, pages, run_us), _run_ts(run_us))

@@ -150,13 +150,14 @@ def first_copies(pages: DataFrame) -> DataFrame:
     return pages.join(small_side(repeats), "page_id", "left_anti")
 
 
-def run_pages(pages: DataFrame, run_us: int, kinds: list[str], links: bool = True,
+def run_pages(pages: DataFrame, run_us: int | None, kinds: list[str], links: bool = True,
               extra: dict[str, Column] | None = None) -> DataFrame:
-    """Status-200 pages of one run and the given kinds, parsed, one per URL.
+    """Status-200 pages of one run (``None``: of every run) and the given kinds, parsed, one per URL.
 
     A page stored twice in the run counts once (the smaller page_id is kept)."""
+    of_run = pages if run_us is None else pages.filter(F.col("fetched_at") == run_instant(run_us))
     selected = first_copies(
-        pages.filter((F.col("fetched_at") == run_instant(run_us)) & (F.col("status") == 200))
+        of_run.filter(F.col("status") == 200)
         .withColumn("kind", page_kind("url"))
         .filter(F.col("kind").isin(kinds))
     )
@@ -235,18 +236,19 @@ def contiguous_pages(pages: DataFrame) -> DataFrame:
     return kept.select("page_id", "player_id", "kind", F.col("page").cast("int"), "fetched_at")
 
 
-def kept_paged_pages(pages: DataFrame, run_us: int, kind: str, links: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The kept pages of one paged kind in a run: (narrow page rows, parsed pages).
+def kept_paged_pages(pages: DataFrame, run_us: int | None, kind: str,
+                     links: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The kept pages of one paged kind in a run (``None``: in every run): (narrow page rows, parsed pages).
 
     Contiguity is decided on the narrow rows; only kept pages are parsed, once.
-    The parsed pages carry page_id, player_id, page and ``tables``."""
+    The parsed pages carry page_id, player_id, page, fetched_at and ``tables``."""
     shared_dir(pages.sparkSession)
     # The narrow kept rows are used several times: checkpoint them once instead of rescanning pages.
     kept = keep_contiguous(paged_info(pages, run_us, kind)).checkpoint(eager=True)
     ids = kept.select("page_id")
     parsed = (_paged_base(pages, run_us).filter(F.col("kind") == kind)
               .join(small_side(ids), "page_id", "left_semi")
-              .select("page_id", "player_id", "page", parse_tables("html", links).alias("tables")))
+              .select("page_id", "player_id", "page", "fetched_at", parse_tables("html", links).alias("tables")))
     return kept, parsed
 
 

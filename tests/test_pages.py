@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from fragstack.plans import clean as C
 from fragstack.plans import extract as X
+from fragstack.plans import history as H
 from fragstack.plans import pages as P
 
 
@@ -143,3 +144,18 @@ def test_contiguous_history_pages_and_event_index_match_python(spark):
             n += 1
     got = sorted(tuple(r) for r in X.event_rows(pages, run).collect())
     assert got == sorted(want)
+
+
+def test_weapon_name_conflicts_span_runs(spark):
+    pages = made_up_pages(spark)
+    renamed = WEAPONS.replace("<td>M4A1</td>", "<td> Colt&nbsp;</td>")
+    swapped = WEAPONS.replace("m4a1.png", "ak47.png").replace("<td>M4A1</td>", "<td>AK</td>")
+    later = lambda html, days: pages.withColumn("html", F.replace("html", F.lit(WEAPONS), F.lit(html))) \
+        .withColumn("fetched_at", F.col("fetched_at") + F.make_dt_interval(F.lit(days)))
+    shown = X.weapon_names_shown(pages.unionByName(later(WEAPONS.replace("M4A1", "m4a1 "), 1))
+                                 .unionByName(later(renamed, 2)).unionByName(later(swapped, 3)))
+    names = spark.createDataFrame([(5, "m4a1")], "weapon_id long, weapon_name string")
+    got = {(r.weapon_name, r.displayed_name): r for r in H.weapon_dimension_conflicts(names, shown).collect()}
+    assert set(got) == {("m4a1", "m4a1"), ("m4a1", "colt")}
+    both = got["m4a1", "m4a1"]
+    assert (both.weapon_id, both.runs, (both.last_seen - both.first_seen).days) == (5, 2, 1)
