@@ -1,11 +1,11 @@
 """Group near-duplicate documents: five-word shingles with a Jaccard similarity of at least 0.8.
 
-Shingles are weighted by how often a document repeats them. Each sends out arrivals of a
-Poisson process with its weight as rate; an arrival falls on a random register, and a
-register keeps the shingle that arrived first. A shingle stops once its next arrival comes
-after the last register's. Two documents agree on a register with a probability equal to
-their weighted (probability) Jaccard similarity, so bands of registers bring similar
-documents into one bucket.
+Each distinct shingle of a document sends out arrivals of a Poisson process; an arrival
+falls on a random register, and a register keeps the shingle that arrived first. A shingle
+stops once its next arrival comes after the last register's. All shingles have the same
+rate, however often the document repeats them, so two documents agree on a register with a
+probability equal to the Jaccard similarity of their shingle sets, and bands of registers
+bring similar documents into one bucket.
 
 Documents with the same words form one node, so exact copies cost nothing further. Within
 a bucket, every node is compared with the bucket's leaders, the nodes that share the most
@@ -51,8 +51,8 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def weighted_shingles(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of documents given as word hashes: document number, shingle hash and count."""
+def distinct_shingles(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of documents given as word hashes: document number and shingle hash."""
     ends = np.cumsum(sizes)
     n = np.where(sizes > 0, np.maximum(sizes - SHINGLE + 1, 1), 0)
     doc = np.repeat(np.arange(len(sizes)), n)
@@ -65,11 +65,10 @@ def weighted_shingles(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray
     doc, h = doc[order], h[order]
     new = np.ones(len(h), bool)
     new[1:] = (h[1:] != h[:-1]) | (doc[1:] != doc[:-1])
-    start = np.flatnonzero(new)
-    return doc[start], h[start], np.diff(np.append(start, len(h)))
+    return doc[new], h[new]
 
 
-def registers(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int, size: int) -> np.ndarray:
+def registers(doc: np.ndarray, shingle: np.ndarray, n_docs: int, size: int) -> np.ndarray:
     """The shingle that arrives first at each of ``size`` registers of every document."""
     first = np.full(n_docs * size, np.inf)
     held = np.zeros(n_docs * size, np.uint64)
@@ -77,9 +76,9 @@ def registers(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs:
     while len(doc):
         step += 1
         random = scramble(shingle + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
-        time = time - np.log(((random >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53) / weight
+        time = time - np.log(((random >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53)
         going = time < first.reshape(n_docs, size).max(axis=1)[doc]
-        doc, shingle, weight, time, random = doc[going], shingle[going], weight[going], time[going], random[going]
+        doc, shingle, time, random = doc[going], shingle[going], time[going], random[going]
         slot = doc * size + (scramble(random) % np.uint64(size)).astype(np.int64)
         np.minimum.at(first, slot, time)
         won = first[slot] == time
@@ -89,7 +88,7 @@ def registers(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs:
 
 def band_keys(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Bucket of every document in each band."""
-    held = registers(*weighted_shingles(values, sizes), len(sizes), BANDS * ROWS).reshape(-1, BANDS, ROWS)
+    held = registers(*distinct_shingles(values, sizes), len(sizes), BANDS * ROWS).reshape(-1, BANDS, ROWS)
     key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), held.shape[:2])
     for k in range(ROWS):
         key = scramble(key + held[:, :, k])

@@ -157,6 +157,17 @@ def test_near_duplicate_classes_equal_all_pairs(corpus, empty):
     assert near_dedup.near_duplicate_classes(empty).count() == 0
 
 
+def test_a_much_repeated_line_keeps_copies_together(spark):
+    # Invented texts: each has a copy in which one ten-word line stands 150 times.
+    rng = random.Random(3)
+    rows = []
+    for i in range(40):
+        body = [f"w{rng.randrange(5000)}" for _ in range(500)]
+        rows += [(2 * i, " ".join(body)), (2 * i + 1, " ".join(body[:300] + body[290:300] * 149 + body[300:]))]
+    classes = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.place: r.class_id for r in classes.collect()} == {k: k - k % 2 for k in range(80)}
+
+
 def test_mix_reaches_its_targets(spark, corpus, empty):
     rows = [(i, "word " * (1 + i % 7), "abc"[min(i % 10, 2)], 1) for i in range(3000)] + [(None, None, None, 1), (1, "x y", None, 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
