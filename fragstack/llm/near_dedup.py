@@ -13,6 +13,10 @@ buckets with others: the work grows with the bucket, not with its square, and a
 which many copies were made leads them all. Compared pairs are verified on their whole
 shingle sets; classes are the connected components of the verified links.
 
+Members of larger buckets may resemble each other but no leader, as pages of one template
+do. Among all of them, an exact join finds the similar pairs that lie in different classes so
+far: such a pair shares one of the rarest shingles of each side (prefix filter).
+
 A text of one to four words is one shingle. Texts without words are copies only if they
 are equal. Null counts as the empty text. An empty table gives no rows.
 """
@@ -123,11 +127,15 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return some.withColumn("r", F.row_number().over(one)).filter("r = 1").select("node", sets.alias("shingles"))
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs of a node and a leader of one of its buckets."""
+def bucket_members(signed: DataFrame) -> DataFrame:
+    """``band`` and ``node`` of the buckets with several nodes, and ``n``, how many the bucket has."""
     rows = stored(signed.select("node", F.explode("bands").alias("band")).distinct(), "bands")
     shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = stored(rows.join(shared, "band"), "bucket-members")
+    return stored(rows.join(shared, "band"), "bucket-members")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of a node and a leader of one of its buckets."""
     known = members.groupBy("node").agg(F.sum("n").alias("known"))
     rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("known"), "node"))
     leaders = (members.join(known, "node").withColumn("r", rank).filter(F.col("r") <= LEADERS)
@@ -136,18 +144,60 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"), "leader").distinct())
 
 
-def similar_pairs(docs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """Candidate pairs whose shingle sets are similar enough."""
-    pairs = stored(candidate_pairs(signed).groupBy("a", "b").agg(F.min("leader").alias("leader")), "pairs")
-    pairs = pairs.select("leader", F.when(F.col("a") == F.col("leader"), F.col("b")).otherwise(F.col("a")).alias("other"))
-    nodes = stored(pairs.select(F.explode(F.array("leader", "other")).alias("node")).distinct(), "pair-nodes")
-    sets = stored(shingle_sets(docs, nodes), "shingles")
-    # The leader's set joins first: then the large rows are spread by the other node.
-    left = pairs.join(sets.toDF("leader", "x"), "leader")
-    both = left.join(sets.toDF("other", "y"), "other")
+def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose shingle sets are similar enough."""
+    # The set of ``a`` joins first: then the large rows are spread by the other node.
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
-    return both.filter(common >= similarity * (F.size("x") + F.size("y") - common)) \
-        .select(F.col("leader").alias("a"), F.col("other").alias("b"))
+    return both.filter(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
+
+
+def rare_shingles(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """The first shingles of each node, of which two similar nodes of different classes share at least one.
+
+    Shingles are ordered by how many nodes have them, after those that only one class has. The latter
+    can't link classes, so they count for the ``place`` of the others but are left out."""
+    rows = sets.join(classes, "node").select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    across = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")) \
+        .filter("low < high").select("shingle", "n")
+    own = rows.join(across, "shingle").groupBy("node", "root", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+    # The small margin keeps rounding from shortening a prefix.
+    prefix = F.col("size") - F.ceil(similarity * F.col("size") - 1e-6) + 1
+    skipped = F.col("size") - F.size("found")
+    placed = own.filter(skipped < prefix).select("node", "root", "size", skipped.alias("skipped"), prefix.alias("prefix"),
+                                                 F.posexplode("found.shingle").alias("at", "shingle"))
+    return placed.withColumn("place", F.col("skipped") + F.col("at")).filter("place < prefix").select("shingle", "node", "root", "size", "place")
+
+
+def pairs_across_classes(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of nodes in different classes that may be similar enough."""
+    rare = stored(rare_shingles(sets, classes, similarity), "rare-shingles")
+    # Each pair has a side outside the shingle's largest class, so that class isn't paired with itself.
+    largest = rare.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("classes")).filter("classes > 1")
+    outside = rare.join(largest, "shingle").filter("root != largest").select(
+        "shingle", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("place").alias("place_a"))
+    # What follows the first common shingle bounds how many a pair can share.
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
+    enough = (1 + similarity) * most >= similarity * (F.col("size_a") + F.col("size")) - 1e-6
+    met = outside.join(rare, (outside["shingle"] == rare["shingle"]) & (F.col("root_a") != F.col("root")) & enough)
+    return met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
+
+def linked_nodes(docs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``root``, equal within a class, of all nodes similar to another."""
+    members = bucket_members(signed)
+    pairs = stored(candidate_pairs(members).groupBy("a", "b").agg(F.min("leader").alias("leader")), "pairs")
+    pairs = pairs.select(F.col("leader").alias("a"), F.when(F.col("a") == F.col("leader"), F.col("b")).otherwise(F.col("a")).alias("b"))
+    nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "pair-nodes")
+    sets = stored(shingle_sets(docs, nodes), "shingles")
+    links = stored(verified(pairs, sets, similarity), "links")
+    roots = connected_components(links)
+    # In smaller buckets, all members have been compared with each other.
+    crowded = members.filter(F.col("n") > LEADERS + 1).select("node").distinct()
+    classes = stored(crowded.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")), "crowded-nodes")
+    more = stored(verified(pairs_across_classes(sets, classes, similarity), sets, similarity), "links")
+    return roots if more.isEmpty() else connected_components(links.union(more))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -156,8 +206,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     hashed = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("place"), tokens.alias("w"), "text").select(
         "place", node_key(F.col("w"), F.col("text")).alias("node"), F.transform("w", lambda w: F.xxhash64(w)).alias("hashes"))
     signed = stored(hashed.mapInArrow(add_bands, "place long, node long, bands array<long>"), "signatures")
-    links = stored(similar_pairs(docs, signed, similarity), "links")
-    roots = connected_components(links)
+    roots = linked_nodes(docs, signed, similarity)
     nodes = signed.groupBy("node").agg(F.min("place").alias("first")).join(roots, "node", "left") \
         .select("node", F.coalesce("root", "node").alias("root"), "first")
     classes = nodes.groupBy("root").agg(F.min("first").alias("class_id"))

@@ -168,6 +168,23 @@ def test_a_much_repeated_line_keeps_copies_together(spark):
     assert {r.place: r.class_id for r in classes.collect()} == {k: k - k % 2 for k in range(80)}
 
 
+def test_near_copies_on_one_template_are_found(spark):
+    # Invented pages: 300 share most of their text; every fifth has a near copy that resembles no other page.
+    rng = random.Random(5)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    template, rows = text(440), []
+    for i in range(300):
+        body = text(60)
+        rows.append((i, " ".join(template + body)))
+        if i % 5 == 0:
+            rows.append((1000 + i, " ".join(template + body[:10] + text(50))))
+    sets = {k: shingles(t) for k, t in rows}
+    alike = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    assert [(a, b) for a in sets for b in sets if a < b and alike(a, b)] == [(i, 1000 + i) for i in range(0, 300, 5)]
+    classes = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.place: r.class_id for r in classes.collect()} == {k: k % 1000 for k in sets}
+
+
 def test_mix_reaches_its_targets(spark, corpus, empty):
     rows = [(i, "word " * (1 + i % 7), "abc"[min(i % 10, 2)], 1) for i in range(3000)] + [(None, None, None, 1), (1, "x y", None, 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
