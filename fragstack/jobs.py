@@ -173,8 +173,10 @@ def snapshot_action_history(spark, folder, run_at=None):
 
 
 def snapshot_opponent_history(spark, folder, run_at=None):
+    """Write the next opponent history and the rows set aside to a new work folder; returns the history."""
     pages, run = _pages_and_run(spark, folder, run_at)
-    nxt = LD.opponent_snapshot(_t(spark, folder, "opponent_history"), pages, run, conflicts="set_aside")
+    out = new_work_dir(spark, "opponent-history")
+    nxt = LD.write_opponent_snapshot(_t(spark, folder, "opponent_history"), pages, run, out)
     return nxt.select("player_id", "killed_player_id", "kills", "deaths", "headshots", "valid_from", "valid_to")
 
 

@@ -9,6 +9,7 @@ overwrites a table it is reading and a stopped run can simply be repeated.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -235,6 +236,23 @@ def opponent_conflicts(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER)
     return conflicting_keys(opponent_batch(pages, run_us, focus), ["player_id", "killed_player_id"])
 
 
+def rejected_opponents(batch: DataFrame) -> DataFrame:
+    """Rows of an opponent batch that :func:`opponent_update` sets aside."""
+    keys = ["player_id", "killed_player_id"]
+    return batch.join(conflicting_keys(batch, keys), keys, "left_semi")
+
+
+def write_opponent_snapshot(opponent_history: DataFrame, pages: DataFrame, run_us: int, out_dir: str,
+                            focus: int = FOCUS_PLAYER) -> DataFrame:
+    """Write the next history to ``out_dir/state`` and the rows set aside to ``out_dir/rejected``, both new
+    folders; returns the history as written."""
+    batch = _materialised(opponent_batch(pages, run_us, focus))
+    rejected_opponents(batch).write.parquet(f"{out_dir}/rejected")
+    nxt = opponent_update(opponent_history, batch, run_us, "set_aside")
+    nxt.write.parquet(f"{out_dir}/state")
+    return pages.sparkSession.read.schema(nxt.schema).parquet(f"{out_dir}/state")
+
+
 # ---------------------------------------------------------------- event log and daily sessions
 
 def event_batch(event_kinds: DataFrame, pages: DataFrame, run_us: int) -> DataFrame:
@@ -405,8 +423,9 @@ def replay_all_fetch_runs(spark: SparkSession, pages: DataFrame, event_kinds: Da
 
     Each run's new table states are written under ``out_dir/run-<i>/`` and the
     next run reads them back, so lineage never spans runs and a stopped replay
-    can resume from the last complete run. A run whose focus player fails is
-    skipped, as the scheduled load would have been. Returns the final row
+    can resume from the last complete run. Opponent rows that a run sets aside go to
+    ``out_dir/rejected/<replay>/run-<i>/opponents``, in a new folder for each replay. A run whose
+    focus player fails is skipped, as the scheduled load would have been. Returns the final row
     count of every table."""
     state = {
         "ranking_history": empty_history(spark, RANKING_TRACKED),
@@ -418,6 +437,7 @@ def replay_all_fetch_runs(spark: SparkSession, pages: DataFrame, event_kinds: Da
         "daily_sessions": spark.createDataFrame([], DAILY_SCHEMA),
     }
     leaderboard_path = f"{out_dir}/leaderboard"
+    rejected_path = f"{out_dir}/rejected/{uuid.uuid4().hex}"
     for i, run_us in enumerate(P.fetch_runs(pages)):
         try:
             batch = run_batches(pages, run_us, event_kinds, action_kinds, focus)
@@ -434,6 +454,7 @@ def replay_all_fetch_runs(spark: SparkSession, pages: DataFrame, event_kinds: Da
             "event_log": state["event_log"].unionByName(append_batch(state["event_log"], batch["events"], _run_ts(run_us))),
             "daily_sessions": upsert_sessions(state["daily_sessions"], batch["sessions"]),
         }
+        rejected_opponents(batch["opponents"]).write.parquet(f"{rejected_path}/run-{i:04d}/opponents")
         run_dir = f"{out_dir}/run-{i:04d}"
         for name, df in nxt.items():
             df.write.mode("overwrite").parquet(f"{run_dir}/{name}")

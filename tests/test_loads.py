@@ -121,6 +121,8 @@ def test_replay_of_all_runs_builds_consistent_tables(spark):
         spark.read.parquet(f"{folder}/action_kinds.parquet"), out).collect()}
     assert all(n > 0 for n in counts.values()), counts
     last = sorted(glob.glob(f"{out}/run-*"))[-1]
+    rejected = [spark.read.parquet(path).count() for path in glob.glob(f"{out}/rejected/*/run-*/opponents")]
+    assert len(rejected) == len(glob.glob(f"{out}/run-*")) and sum(rejected) > 0
     state = {name: spark.read.parquet(f"{last}/{name}") for name in counts}
     keys = {"ranking_history": ["player_id"], "weapon_history": ["player_id", "weapon_id"],
             "action_history": ["player_id", "action_id"]}
@@ -166,6 +168,19 @@ def test_conflicting_opponents_fail_unless_set_aside(spark, tables):
     assert LD.opponent_snapshot(read("opponent_history"), pages, run, conflicts="set_aside").count() > 0
 
 
+def test_opponent_snapshot_job_writes_state_and_rejected_rows(spark, tables):
+    import glob
+
+    folder, _, pages, run = tables
+    pattern = f"{spark.conf.get('spark.checkpoint.dir')}/fragstack/opponent-history-*"
+    before = set(glob.glob(pattern))
+    returned = jobs.snapshot_opponent_history(spark, folder)
+    (out,) = set(glob.glob(pattern)) - before
+    assert spark.read.parquet(f"{out}/state").count() == returned.count() > 0
+    keys = lambda df: {(r.player_id, r.killed_player_id) for r in df.collect()}
+    assert keys(spark.read.parquet(f"{out}/rejected")) == keys(LD.opponent_conflicts(pages, run)) != set()
+
+
 def test_several_open_versions_give_one_new_version(spark):
     schema = "scd_id string, k long, v long, updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
     day = datetime.datetime(2025, 1, 1)
