@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragstack.llm import decontaminate, labelled, line_dedup, line_quality, mixing, near_dedup, neighbours, repeats, sharding, toxicity, url_filter
+from fragstack.llm import (decontaminate, importance, labelled, line_dedup, line_quality, mixing, near_dedup, neighbours, repeats,
+                           secret_scan, sharding, toxicity, url_filter)
 from fragstack.sources.tables import read_table
 
 
@@ -88,3 +89,19 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest rows of every 20th embedding."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark's texts, and the tenth that is drawn for it."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of each known form, a digest of those, and the places of all."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    names = F.array(*map(F.lit, secret_scan.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    known = F.filter("secrets", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("bigint")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+                        F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
