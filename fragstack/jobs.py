@@ -9,7 +9,10 @@ pages), ``event_log``, ``daily_sessions``, the four type-2 histories
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fragstack.operators.link_rank import link_rank
 from fragstack.plans import clean as C
@@ -21,10 +24,14 @@ from fragstack.plans import history as H
 from fragstack.plans import loads as LD
 from fragstack.plans import pages as P
 from fragstack.plans import players as PL
+from fragstack.plans import reports as R
 from fragstack.plans import warehouse as W
 from fragstack.session import new_work_dir
+from fragstack.sources.files import read_csv, read_json_string_array, write_csv
 from fragstack.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
@@ -35,6 +42,13 @@ def _pages_and_run(spark: SparkSession, folder: str, run_at=None) -> tuple[DataF
     return pages, P.resolve_run(pages, run_at)
 
 
+def _written(df: DataFrame, job: str, table: str) -> DataFrame:
+    """Write ``df`` as ``table`` in a new work folder of ``job``; returns the table as written."""
+    path = table_path(new_work_dir(df.sparkSession, job), table)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- pages
 
 def page_table_rows(spark, folder):
@@ -50,8 +64,11 @@ def contiguous_pages(spark, folder):
 
 
 def export_top_player_links(spark, folder, run_at=None):
+    """Write the links as an indented JSON array to a new work folder; returns them as written."""
     pages, run = _pages_and_run(spark, folder, run_at)
-    return X.top_player_links(pages, run)
+    path = f"{new_work_dir(spark, 'player-links')}/links"
+    LD.export_top_player_links(pages, run, path)
+    return read_json_string_array(spark, path)
 
 
 def player_roster(spark, folder, run_at=None):
@@ -144,18 +161,23 @@ def clean_event_rows(spark, folder, run_at=None):
 # ---------------------------------------------------------------- loads of a run
 
 def load_current_leaderboard(spark, folder, run_at=None):
+    """Store the run's leaderboard in a new work folder and log its row count; returns it as stored."""
     pages, run = _pages_and_run(spark, folder, run_at)
-    return LD.current_leaderboard(pages, run)
+    path = table_path(new_work_dir(spark, "leaderboard"), "leaderboard")
+    rows = LD.load_current_leaderboard(pages, run, path)
+    log.info("leaderboard: %s rows", rows or 0)
+    return spark.read.parquet(path).orderBy("rank", "player_id") if rows else LD.current_leaderboard(pages, run)
 
 
 def refresh_weapon_dimension(spark, folder, run_at=None):
     pages, run = _pages_and_run(spark, folder, run_at)
-    return LD.refresh_weapon_dimension(_t(spark, folder, "weapon_names"), pages, run)
+    return _written(LD.refresh_weapon_dimension(_t(spark, folder, "weapon_names"), pages, run), "weapon-dimension", "weapon_names")
 
 
 def snapshot_ranking_history(spark, folder, run_at=None):
     pages, run = _pages_and_run(spark, folder, run_at)
     nxt = LD.ranking_snapshot(_t(spark, folder, "ranking_history"), pages, run)
+    nxt = _written(nxt, "ranking-history", "ranking_history")
     return nxt.select("scd_id", "player_id", "player_name", "rank", "kills", "deaths", "headshots",
                       "valid_from", "valid_to")
 
@@ -163,12 +185,15 @@ def snapshot_ranking_history(spark, folder, run_at=None):
 def snapshot_weapon_history(spark, folder, run_at=None):
     pages, run = _pages_and_run(spark, folder, run_at)
     nxt = LD.weapon_snapshot(_t(spark, folder, "weapon_history"), _t(spark, folder, "weapon_names"), pages, run)
+    nxt = _written(nxt, "weapon-history", "weapon_history")
     return nxt.select("player_id", "weapon_id", "kills", "headshots", "valid_from", "valid_to")
 
 
 def snapshot_action_history(spark, folder, run_at=None):
     pages, run = _pages_and_run(spark, folder, run_at)
-    nxt = LD.action_snapshot(_t(spark, folder, "action_history"), _t(spark, folder, "action_kinds"), pages, run)
+    batch = _written(LD.action_batch(_t(spark, folder, "action_kinds"), pages, run), "action-history", "actions")
+    _written(batch.filter("action_id is null"), "action-history", "unknown_actions")
+    nxt = _written(LD.action_update(_t(spark, folder, "action_history"), batch, run), "action-history", "action_history")
     return nxt.select("player_id", "action_id", "value", "valid_from", "valid_to")
 
 
@@ -182,12 +207,15 @@ def snapshot_opponent_history(spark, folder, run_at=None):
 
 def append_event_log(spark, folder, run_at=None):
     pages, run = _pages_and_run(spark, folder, run_at)
-    return LD.append_event_log(_t(spark, folder, "event_log"), _t(spark, folder, "event_kinds"), pages, run)
+    rows = LD.append_event_log(_t(spark, folder, "event_log"), _t(spark, folder, "event_kinds"), pages, run)
+    path = table_path(new_work_dir(spark, "event-log"), "event_log")
+    L.write_event_log_append(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def upsert_daily_sessions(spark, folder, run_at=None):
     pages, run = _pages_and_run(spark, folder, run_at)
-    return LD.upsert_daily_sessions(_t(spark, folder, "daily_sessions"), pages, run)
+    return _written(LD.upsert_daily_sessions(_t(spark, folder, "daily_sessions"), pages, run), "daily-sessions", "daily_sessions")
 
 
 def load_fetch_run(spark, folder, run_at=None):
@@ -198,6 +226,16 @@ def load_fetch_run(spark, folder, run_at=None):
     return W.load_fetch_run(spark, base, pages, _t(spark, folder, "event_kinds"), _t(spark, folder, "action_kinds"), run)
 
 
+def refresh_reports(spark, folder, run_at=None):
+    """Store the reports on the folder's tables, load a run, and refresh them; returns what changed in each."""
+    pages, run = _pages_and_run(spark, folder, run_at)
+    base = new_work_dir(spark, "warehouse")
+    W.publish(spark, base, 0, {name: [table_path(folder, name)] for name in W.TABLES if name != "leaderboard"})
+    R.refresh_reports(spark, base)
+    W.load_fetch_run(spark, base, pages, _t(spark, folder, "event_kinds"), _t(spark, folder, "action_kinds"), run)
+    return R.refresh_reports(spark, base)
+
+
 def backfill_event_log(spark, folder):
     """Recover lost events into a new warehouse that starts with the folder's event log."""
     base = new_work_dir(spark, "warehouse")
@@ -214,7 +252,11 @@ def replay_all_fetch_runs(spark, folder):
 # ---------------------------------------------------------------- daily reports
 
 def session_quality_report(spark, folder):
-    return D.session_quality_report(_t(spark, folder, "daily_sessions"), _t(spark, folder, "ranking_history"))
+    """Write the daily report to a new work folder, newest date first per player; returns it as written."""
+    path = table_path(new_work_dir(spark, "session-report"), "session_quality_report")
+    report = D.session_quality_report(_t(spark, folder, "daily_sessions"), _t(spark, folder, "ranking_history"))
+    D.write_session_report(report, path)
+    return spark.read.schema(report.schema).parquet(path).orderBy("player_id", F.desc("date"))
 
 
 def session_quality_mix(spark, folder):
@@ -253,7 +295,11 @@ def player_skill_tiers(spark, folder):
 
 
 def player_category_report(spark, folder):
-    return PL.player_category_report(_t(spark, folder, "ranking_history"), *_weapons(spark, folder))
+    """Write the category report to a new work folder; returns it as written."""
+    path = table_path(new_work_dir(spark, "category-report"), "player_category_report")
+    report = PL.player_category_report(_t(spark, folder, "ranking_history"), *_weapons(spark, folder))
+    PL.write_category_report(report, path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def approx_frags_per_minute_quantiles(spark, folder):
@@ -307,6 +353,13 @@ def _log(spark, folder):
     return _t(spark, folder, "event_log")
 
 
+def _exported(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as headed CSV to a new work folder; returns the rows of the file."""
+    path = f"{new_work_dir(df.sparkSession, 'game-sessions')}/{name}"
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
+
+
 def event_timeline(spark, folder):
     return E.event_timeline(_log(spark, folder), _t(spark, folder, "event_kinds"))
 
@@ -324,11 +377,11 @@ def trim_session_tails(spark, folder):
 
 
 def game_session_durations(spark, folder):
-    return E.game_session_durations(_log(spark, folder))
+    return _exported(E.game_session_durations(_log(spark, folder)), "sessions_duration")
 
 
 def game_session_team_stats(spark, folder):
-    return E.game_session_team_stats(_log(spark, folder))
+    return _exported(E.game_session_team_stats(_log(spark, folder)), "game_sessions")
 
 
 def team_side_performance(spark, folder):

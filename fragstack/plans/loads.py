@@ -214,11 +214,12 @@ def opponent_update(opponent_history: DataFrame, batch: DataFrame, run_us: int,
                     conflicts: str = "fail") -> DataFrame:
     """Next opponent history keyed by (player, opponent).
 
-    Keys stored with two open versions are left alone. A kill-statistics list
+    Rows without an opponent's id are set aside. Keys stored with two open versions are left alone. A kill-statistics list
     can name one opponent twice with different counts. Such a key fails the job,
     which names it; with ``conflicts="set_aside"`` its stored versions stay and
     :func:`opponent_conflicts` lists it."""
     keys = ["player_id", "killed_player_id"]
+    batch = batch.filter(F.col("killed_player_id").isNotNull())
     batch = _materialised(unique_batch(batch, keys, "opponent batch", conflicts))
     if batch.isEmpty():
         return opponent_history
@@ -237,9 +238,10 @@ def opponent_conflicts(pages: DataFrame, run_us: int, focus: int = FOCUS_PLAYER)
 
 
 def rejected_opponents(batch: DataFrame) -> DataFrame:
-    """Rows of an opponent batch that :func:`opponent_update` sets aside."""
+    """Rows of an opponent batch that :func:`opponent_update` sets aside: without an id, or in conflict."""
     keys = ["player_id", "killed_player_id"]
-    return batch.join(conflicting_keys(batch, keys), keys, "left_semi")
+    return batch.join(conflicting_keys(batch, keys), keys, "left_semi").unionByName(
+        batch.filter(F.col("killed_player_id").isNull()))
 
 
 def write_opponent_snapshot(opponent_history: DataFrame, pages: DataFrame, run_us: int, out_dir: str,
@@ -314,22 +316,35 @@ def typed_sessions(rows: DataFrame, run_us: int) -> DataFrame:
         "kills", "deaths", "headshots", "time_played_in_minutes", _run_ts(run_us).alias("created_at"))
 
 
-def upsert_sessions(daily_sessions: DataFrame, batch: DataFrame, lookback_days: int = 30) -> DataFrame:
-    """Merge a batch into daily sessions: per player, rows from ``lookback_days`` before the
-    stored latest date on replace or insert by date; older batch rows are ignored."""
-    keys = ["player_id", "date"]
-    count = F.count("*").over(Window.partitionBy(*keys))
+def latest_dates(daily_sessions: DataFrame) -> DataFrame:
+    """Each player's latest stored date."""
+    return daily_sessions.groupBy("player_id").agg(F.max("date").alias("last_date"))
+
+
+def sessions_taken(batch: DataFrame, latest: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """Rows of ``batch`` dated from ``lookback_days`` before the player's ``last_date`` on; all rows of a new player.
+
+    A batch that holds a player and date twice fails."""
+    count = F.count("*").over(Window.partitionBy("player_id", "date"))
     checked = batch.withColumn("_n", count).withColumn(
         "_check", F.when(F.col("_n") > 1, F.raise_error(F.concat(
             F.lit("daily session batch holds a player and date twice: "),
             F.col("player_id").cast("string"), F.lit(" "), F.col("date").cast("string")))))
-    checked = checked.filter(F.col("_check").isNull()).drop("_n", "_check")
-    latest = daily_sessions.groupBy("player_id").agg(F.max("date").alias("_latest"))
-    taken = (checked.join(latest, "player_id", "left")
-             .filter(F.col("_latest").isNull() | (F.col("date") >= F.date_sub("_latest", lookback_days)))
-             .select(*DAILY_COLUMNS))
-    kept = daily_sessions.select(*DAILY_COLUMNS).join(taken.select(*keys), keys, "left_anti")
-    return kept.unionByName(taken)
+    return (checked.filter(F.col("_check").isNull()).join(latest, "player_id", "left")
+            .filter(F.col("last_date").isNull() | (F.col("date") >= F.date_sub("last_date", lookback_days)))
+            .select(*DAILY_COLUMNS))
+
+
+def replace_sessions(daily_sessions: DataFrame, taken: DataFrame) -> DataFrame:
+    """Stored rows with those of ``taken`` in place of the same player and date."""
+    keys = ["player_id", "date"]
+    return daily_sessions.select(*DAILY_COLUMNS).join(taken.select(*keys), keys, "left_anti").unionByName(taken)
+
+
+def upsert_sessions(daily_sessions: DataFrame, batch: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """Merge a batch into daily sessions: per player, rows from ``lookback_days`` before the
+    stored latest date on replace or insert by date; older batch rows are ignored."""
+    return replace_sessions(daily_sessions, sessions_taken(batch, latest_dates(daily_sessions), lookback_days))
 
 
 def upsert_daily_sessions(daily_sessions: DataFrame, pages: DataFrame, run_us: int) -> DataFrame:
