@@ -22,10 +22,14 @@ from fragstack.plans import events as E
 from fragstack.plans import extract as X
 from fragstack.plans import history as H
 from fragstack.plans import loads as LD
+from fragstack.plans import opponents as O
 from fragstack.plans import pages as P
 from fragstack.plans import players as PL
+from fragstack.plans import population as SP
+from fragstack.plans import repair as RP
 from fragstack.plans import reports as R
 from fragstack.plans import warehouse as W
+from fragstack.plans import weapon_names as WN
 from fragstack.session import new_work_dir
 from fragstack.sources.files import read_csv, read_json_string_array, write_csv
 from fragstack.sources.tables import read_table, table_path
@@ -210,7 +214,7 @@ def append_event_log(spark, folder, run_at=None):
     rows = LD.append_event_log(_t(spark, folder, "event_log"), _t(spark, folder, "event_kinds"), pages, run)
     path = table_path(new_work_dir(spark, "event-log"), "event_log")
     L.write_event_log_append(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*L.EVENT_LOG_COLUMNS)
 
 
 def upsert_daily_sessions(spark, folder, run_at=None):
@@ -324,6 +328,28 @@ def history_integrity_audit(spark, folder):
     return H.history_integrity_audit({name: _t(spark, folder, name) for name in H.HISTORY_KEYS})
 
 
+def repair_histories(spark, folder):
+    """Write the mended histories and the versions set aside to a new work folder; returns what was mended."""
+    tables = {name: _t(spark, folder, name) for name in H.HISTORY_KEYS}
+    return RP.write_repaired(tables, new_work_dir(spark, "repaired-histories"))
+
+
+def unify_weapon_names(spark, folder):
+    return WN.unified_names(*_weapon_pages(spark, folder), _t(spark, folder, "weapon_names"), _t(spark, folder, "weapon_history"))
+
+
+def backfill_weapon_history(spark, folder):
+    """Write the extended history, the dimension and the rows set aside to a new work folder; returns the history."""
+    current, archive = _weapon_pages(spark, folder)
+    history = WN.write_backfilled(current, archive, _t(spark, folder, "weapon_names"), _t(spark, folder, "weapon_history"),
+                                  new_work_dir(spark, "weapon-backfill"))
+    return history.select("player_id", "weapon_id", "kills", "headshots", "valid_from", "valid_to")
+
+
+def _weapon_pages(spark, folder):
+    return _t(spark, folder, "site_pages"), _t(spark, folder, "weapon_page_archive")
+
+
 def weapon_dimension_conflicts(spark, folder):
     # Page ids are unique within a table only, so each table is read on its own.
     shown = [X.weapon_names_shown(_t(spark, folder, name)) for name in ("site_pages", "weapon_page_archive")]
@@ -342,6 +368,11 @@ def action_totals(spark, folder):
     return H.action_totals(_t(spark, folder, "action_history"), _t(spark, folder, "action_kinds"))
 
 
+def results_by_opponent_category(spark, folder):
+    return O.results_by_opponent_category(_t(spark, folder, "opponent_history"), _t(spark, folder, "ranking_history"),
+                                          *_weapons(spark, folder))
+
+
 def opponent_strength_rank(spark, folder):
     nodes, edges = H.kill_graph(_t(spark, folder, "opponent_history"))
     return link_rank(nodes, edges)
@@ -396,6 +427,14 @@ def awp_death_effect(spark, folder):
     return E.awp_death_effect(_log(spark, folder))
 
 
+def resolve_log_opponents(spark, folder):
+    return O.resolve_log_opponents(_log(spark, folder), _t(spark, folder, "ranking_history"), _t(spark, folder, "opponent_history"))
+
+
+def server_population(spark, folder):
+    return SP.server_population(E.game_session_durations(_log(spark, folder)))
+
+
 def reconcile_daily_sessions(spark, folder):
     return D.reconcile_daily_sessions(_t(spark, folder, "daily_sessions"), _log(spark, folder))
 

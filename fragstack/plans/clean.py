@@ -128,10 +128,11 @@ def encode_actions(actions: DataFrame, action_kinds: DataFrame) -> DataFrame:
     )
 
 
-def weapon_counts(weapons: DataFrame) -> DataFrame:
+def weapon_counts(weapons: DataFrame, *keep: str) -> DataFrame:
+    """Typed weapon rows; the columns ``keep`` of ``weapons`` come along."""
     row = _label("player", F.col("player_id"), "weapon row", F.col("row_index"))
     return weapons.select(
-        "player_id", "row_index", "weapon_name",
+        *keep, "player_id", "row_index", "weapon_name",
         T.number(T.line("value", 3), "weapon frags", row).alias("frags"),
         T.number(T.line("value", 6), "weapon headshots", row).alias("headshots"),
     )

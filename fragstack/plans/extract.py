@@ -72,16 +72,23 @@ def weapon_rows(pages: DataFrame, run_us: int) -> DataFrame:
     )
 
 
+def weapon_rows_by_run(pages: DataFrame) -> DataFrame:
+    """Weapon rows of every run with ``fetched_at`` and both names: the picture's, and the displayed one in lower
+    case without outer white space. An empty name is NULL."""
+    rows = _rows_from(P.run_pages(pages, None, ["weapons"]), 0, 1, "fetched_at", "player_id")
+    named = lambda name: F.when(name != "", name)
+    return rows.select(
+        "fetched_at", "player_id", "row_index",
+        named(weapon_name_from_image(F.col("row.src"))).alias("weapon_name"),
+        named(F.lower(T.strip(T.line(F.col("row.text"), 2)))).alias("displayed_name"),
+        F.col("row.text").alias("value"))
+
+
 def weapon_names_shown(pages: DataFrame) -> DataFrame:
-    """Picture name, displayed name (lower case, stripped) and fetch time of the weapons in every run's pages.
+    """Picture name, displayed name and fetch time of the weapons in every run's pages.
 
     Rows that lack one of the names are left out."""
-    rows = _rows_from(P.run_pages(pages, None, ["weapons"]), 0, 1, "fetched_at")
-    return rows.select(
-        weapon_name_from_image(F.col("row.src")).alias("weapon_name"),
-        F.lower(T.strip(T.line(F.col("row.text"), 2))).alias("displayed_name"),
-        "fetched_at",
-    ).filter("weapon_name != '' and displayed_name != ''")
+    return weapon_rows_by_run(pages).select("weapon_name", "displayed_name", "fetched_at").dropna()
 
 
 def opponent_rows(pages: DataFrame, run_us: int) -> DataFrame:
