@@ -48,17 +48,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
-def run_hash(codes: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes from each position, by joining hashes of half the length."""
-    power, step, out, done = codes, 1, None, 0
-    while True:
-        if length & step:
-            out = power if out is None else mix(out[: len(power) - done] * U(ODD) + power[done:][: len(out)])
-            done += step
-        if done == length:
-            return out
-        power = mix(power[:-step] * U(ODD) + power[step:]) if len(power) > step else power[:0]
-        step *= 2
+def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of the left pieces of text followed by the right ones."""
+    out = left[: len(right)] * U(ODD)
+    out += right[: len(out)]
+    out ^= out >> U(32)
+    return out
 
 
 class Phrases:
@@ -66,12 +61,12 @@ class Phrases:
 
     def __init__(self, data: np.ndarray, ends: np.ndarray):
         self.text = self.start = self.count = np.zeros(0, np.int64)
-        self.trigger = self.stretches = np.zeros(0, np.uint64)
+        self.trigger = np.zeros(0, np.uint64)
+        #: Hashes of the 1, 2, 4, ... bytes from each position.
+        self.powers = [BYTE_CODES[data]]
         if len(data) < LENGTH:
             return
-        codes = BYTE_CODES[data]
-        h = run_hash(codes, TRIGGER)
-        self.stretches = run_hash(codes, LENGTH)
+        h = mix(join_hashes(self.power(3), self.power(4)[8:]))  # 8 and 16 bytes make a trigger
         # The smallest hash wins, the first of equals: its place is kept in the low bits.
         low = U((1 << int(len(data)).bit_length()) - 1)
         least, step = (h & ~low) | np.arange(len(h), dtype=np.uint64), 1
@@ -90,10 +85,23 @@ class Phrases:
             self.count = np.add.reduceat(inside.astype(np.int64), self.start)
             self.text, self.trigger = text[self.start], mix(h[at[self.start]])
 
-    def keys(self) -> np.ndarray:
+    def power(self, k: int) -> np.ndarray:
+        """Hashes of the 2**k bytes from each position."""
+        while len(self.powers) <= k:
+            step = 1 << (len(self.powers) - 1)
+            self.powers.append(join_hashes(self.powers[-1], self.powers[-1][step:]))
+        return self.powers[k]
+
+    def stretches(self, at: np.ndarray) -> np.ndarray:
+        """Hashes of the stretches that start at the places ``at``: 4, 32 and 64 bytes make one."""
+        if not len(at):
+            return np.zeros(0, np.uint64)
+        return mix(join_hashes(join_hashes(self.power(2)[at], self.power(5)[at + 4]), self.power(6)[at + 36]))
+
+    def keys(self, which: np.ndarray) -> np.ndarray:
         """Hash of each phrase's content: its first and last stretch, and the number of stretches, cover it."""
-        last = self.start + self.count - 1
-        return mix(mix(self.stretches[self.start] + self.count.astype(np.uint64)) + self.stretches[last])
+        start, count = self.start[which], self.count[which]
+        return mix(mix(self.stretches(start) + count.astype(np.uint64)) + self.stretches(start + count - 1))
 
 
 def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -142,7 +150,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     def known_phrases(p, place, key, begin):
         keep = np.flatnonzero(marked(again.value, p.trigger))
-        text, phrase = p.text[keep], p.keys()[keep]
+        text, phrase = p.text[keep], p.keys(keep)
         start = p.start[keep] - begin[text]
         # A phrase that this batch holds earlier is a repeat already; only the first goes on to be compared, so a
         # passage found everywhere doesn't end up in one task.
@@ -174,7 +182,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         keep = np.flatnonzero(marked(edges.value, occurrence(p.trigger, place[p.text], p.start - begin[p.text])))
         count, text = p.count[keep], p.text[keep]
         at = np.repeat(p.start[keep], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        hashes = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(count)]).astype(np.int32), pa.array(p.stretches[at].view(np.int64)))
+        hashes = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(count)]).astype(np.int32), pa.array(p.stretches(at).view(np.int64)))
         return {"trigger": p.trigger[keep].view(np.int64), "place": place[text], "text_key": key[text],
                 "start": p.start[keep] - begin[text], "stretches": hashes}
 
