@@ -18,14 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragstack.llm.labelled import fit_logistic, probability
 
 MAX_LABELLED = 4_000
-#: Longer documents are left out of the fit (never out of the scoring).
-MAX_FIT_BYTES = 100_000
+#: Bytes of text of each label that the fit reads: whole documents, and at least one however long it is.
+MAX_FIT_BYTES = 32_000_000
 CHUNK_BYTES = 4_000_000
 STEPS, RATE, PENALTY = 150, 0.1, 1e-3
 
@@ -174,7 +174,11 @@ def score_quality(docs: DataFrame, sample: DataFrame) -> DataFrame:
 
     ``sample`` holds ``text`` and ``label`` of a bounded number of labelled documents. Without labels of
     both kinds every score is 0.5."""
-    fit = sample.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= MAX_FIT_BYTES).select("text", "label").toPandas()
+    # The sample is bounded, so each label's documents can be put in the order of their hashes.
+    in_turn = Window.partitionBy("label").orderBy(F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    taken = (F.sum(size).over(in_turn) <= MAX_FIT_BYTES) | (F.count(F.lit(1)).over(in_turn) == 1)
+    fit = sample.select("text", "label", taken.alias("taken")).filter("taken").select("text", "label").toPandas()
     if fit["label"].nunique() < 2:
         return docs.select("doc_id", F.lit(0.5).alias("score"))
     texts, labels = fit["text"].tolist(), fit["label"].to_numpy(int)
