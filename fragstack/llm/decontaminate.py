@@ -4,7 +4,9 @@ A benchmark item is cut into windows of ``WINDOW`` consecutive words; an item wi
 fewer words is one window. The windows form a hash table, broadcast while a count
 shows that it is small. Documents are scanned word by word inside generated code: a
 position whose hash is in the table is verified by comparing the words themselves.
-Only verified positions and one marker row per document are shuffled.
+Only verified positions and one marker row per document are shuffled. A larger table is
+joined instead: positions travel with their hash alone, and the few that are found meet
+their document's words again to be verified.
 
 Null and word-less texts have no words and are never contaminated. Rows that repeat
 both id and text each keep a row of their own. An empty benchmark hits nothing.
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragstack.llm.text import broadcast_if_small, text_hash, words
+from fragstack.llm.text import text_hash, words
 
 WINDOW = 13
 #: A word before lower-casing, and what stands between two words.
@@ -45,6 +47,19 @@ def covered_words(hits: Column) -> Column:
         lambda a: a["n"])
 
 
+def verified_by_join(scanned: DataFrame, found: DataFrame) -> DataFrame:
+    """A marker row (``pos`` 0) for each document and a row for each place in ``found`` that has its window's words."""
+    places = found.distinct().groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.collect_list(F.struct("pos", "len", "window", "items")).alias("places"))
+    rows = scanned.join(places, scanned["doc_id"].eqNullSafe(places["_id"]) & (scanned["text_key"] == places["_key"]), "left")
+    marker = F.struct(F.lit(0).alias("pos"), F.lit(0).alias("len"), F.lit(None).cast("array<string>").alias("window"),
+                      F.lit(None).cast(dict(found.dtypes)["items"]).alias("items"))
+    true = F.filter(F.coalesce("places", F.array().cast(dict(places.dtypes)["places"])),
+                    lambda p: F.slice("w", p["pos"], p["len"]) == p["window"])
+    return rows.select("doc_id", "text_key", "w", F.explode(F.concat(F.array(marker), true)).alias("p")).select(
+        "doc_id", "text_key", "w", "p.*")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key``, ``n_words``, ``n_hit`` (words inside an occurrence of a
     window), ``hits`` (sorted word spans, end exclusive, from 1), ``items`` (ids found) and ``contaminated``:
@@ -61,10 +76,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         spots = spots.withColumn("n", F.lit(lengths[0] if lengths else window))
     part = F.slice("w", F.greatest(F.col("pos"), F.lit(1)), F.greatest(F.col("n"), F.lit(1)))
     spots = spots.withColumn("probe", F.when(F.col("pos") > 0, F.xxhash64(part)))
-    joined = spots.join(broadcast_if_small(table, BROADCAST_WINDOWS),
-                        (F.col("probe") == F.col("h")) & (F.col("n") == F.col("len")), "left")
-    hit = (F.col("pos") > 0) & F.col("window").isNotNull() & (part == F.col("window"))
-    found = joined.filter((F.col("pos") == 0) | hit).select(
+    on = (F.col("probe") == F.col("h")) & (F.col("n") == F.col("len"))
+    if table.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
+        joined = spots.join(F.broadcast(table), on, "left")
+        hit = (F.col("pos") > 0) & F.col("window").isNotNull() & (part == F.col("window"))
+        joined = joined.filter((F.col("pos") == 0) | hit)
+    else:
+        joined = verified_by_join(scanned, spots.filter("pos > 0").drop("w").join(table, on))
+    found = joined.select(
         "doc_id", "text_key", F.size("w").cast("long").alias("n_words"), "pos", "items",
         F.when(F.col("pos") > 0, F.struct(F.col("pos").alias("start"), (F.col("pos") + F.col("len")).alias("end"))).alias("span"))
     per_doc = found.groupBy("doc_id", "text_key").agg(

@@ -60,7 +60,9 @@ def order(doc_id):
     return LAST if doc_id is None else doc_id
 
 
-def test_contamination_equals_a_plain_scan(corpus, empty):
+@pytest.mark.parametrize("broadcast_windows", [decontaminate.BROADCAST_WINDOWS, 0])
+def test_contamination_equals_a_plain_scan(corpus, empty, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", broadcast_windows)
     rows, bench, docs, items = corpus
     windows = defaultdict(set)
     for item, text in bench:
