@@ -4,7 +4,7 @@ The graph is built by NN-descent. Rows are sorted several times by the sides of
 hyperplanes on which they lie, and compared within blocks of the sorted order; this gives first
 lists of neighbours. Each round then joins every vector's neighbours, and the vectors that name
 it as one, compares them with each other and keeps the best: a neighbour's neighbour is likely
-a neighbour. Reverse lists are cut to the graph's degree, as the method has it.
+a neighbour. Rounds end when few entries still change. Reverse lists are cut to the graph's degree, as the method has it.
 
 A query starts from its own list and looks at the neighbours of its best candidates until the
 best ones have all been visited. Each pair is scored once. Final scores are in double precision
@@ -28,10 +28,11 @@ from fragstack.llm.text import broadcast_if_small, stored
 
 DEGREE = 32
 ORDERS, BLOCK, PLANES = 12, 2048, 24
-ROUNDS = 2
+#: The graph is finished when a round changes at most this share of its entries.
+SETTLED = 0.05
 BEAM, VISITS = 96, 32
-#: Vectors (two bytes a component) up to which joins on them are broadcast.
-BROADCAST_VECTORS = 200_000
+#: Bytes of vectors up to which joins on them are broadcast, and rows for joins on numbers.
+BROADCAST_BYTES, BROADCAST_VECTORS = 64_000_000, 200_000
 LISTS = "node long, near array<struct<id: long, score: float>>"
 
 
@@ -45,17 +46,31 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def halves(column: pa.Array) -> np.ndarray:
-    """Stored half-precision vectors as rows of a matrix."""
-    size = len(column[0].as_py()) // 2 if len(column) else 0
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, size).astype(np.float32)
+    """Stored vectors as rows of a matrix."""
+    size = len(column[0].as_py()) if len(column) else 4
+    raw = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, size)
+    length = raw[:, :4].copy().view(np.float32)
+    return raw[:, 4:].copy().view(np.float16).astype(np.float32) * length
 
 
-def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors as half-precision bytes, scaled to a longest component that fits."""
-    for batch in batches:
-        if batch.num_rows:
-            x = batch.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "v": pa.array([r.tobytes() for r in x.astype(np.float16)], pa.binary())})
+def pack(vectors: DataFrame) -> DataFrame:
+    """``node`` and ``v``: the vector's length as a share of the longest one, then its direction in half precision.
+
+    So the vectors' scale doesn't matter, and short vectors keep their direction."""
+    largest = F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))
+    top = vectors.agg(F.max(largest)).first()[0] or 1.0
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).astype(np.float64) / top
+                length = np.abs(x).max(axis=1, keepdims=True)  # first by the largest component, so squares don't vanish
+                direction = x / length
+                norm = np.sqrt((direction**2).sum(axis=1, keepdims=True))
+                rows = np.hstack([(length * norm).astype(np.float32).view(np.uint8), (direction / norm).astype(np.float16).view(np.uint8)])
+                yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "v": pa.array([r.tobytes() for r in rows], pa.binary())})
+
+    return vectors.mapInArrow(packed, "node long, v binary")
 
 
 def as_lists(owner: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
@@ -141,13 +156,19 @@ def compare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield as_lists(owner[order], other[order], score[order])
 
 
+def sendable(nodes: DataFrame) -> DataFrame:
+    """Packed vectors, broadcast if a sum of their sizes shows that they are small."""
+    size = nodes.agg(F.sum(F.octet_length("v") + 24)).first()[0] or 0
+    return F.broadcast(nodes) if size <= BROADCAST_BYTES else nodes
+
+
 def build_graph(nodes: DataFrame) -> DataFrame:
     """``near`` of every ``node``: its best neighbours found, best first. ``nodes`` holds ``node`` and packed ``v``."""
     keyed = nodes.mapInArrow(order_keys, "k long, code long, node long, v binary")
     blocks = keyed.repartitionByRange("k", "code", "node").sortWithinPartitions("k", "code", "node")
     graph = stored(merged(blocks.mapInArrow(compare_blocks, LISTS)), "graph")
-    vectors = broadcast_if_small(nodes, BROADCAST_VECTORS)
-    for _ in range(ROUNDS):
+    vectors = sendable(nodes)
+    while True:
         links = graph.select("node", F.explode("near").alias("n")).select("node", "n.id", "n.score")
         rank = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("score"), "id"))
         back = links.select(F.col("id").alias("hub"), F.col("node").alias("id"), "score").withColumn("r", rank).filter(F.col("r") <= DEGREE)
@@ -157,8 +178,12 @@ def build_graph(nodes: DataFrame) -> DataFrame:
         members = members.join(vectors.withColumnRenamed("node", "id"), "id").join(broadcast_if_small(worst, BROADCAST_VECTORS), "id")
         gathered = members.groupBy("hub").agg(F.collect_list(F.struct("id", "v", "worst")).alias("members"))
         better = gathered.mapInArrow(compare_members, LISTS)
-        graph = stored(merged(graph.unionByName(better)), "graph")
-    return graph
+        before, graph = graph, stored(merged(graph.unionByName(better)), "graph")
+        ids = lambda g, name: g.select("node", F.col("near.id").alias(name))
+        changed = F.size(F.array_except("new", F.coalesce("old", F.array().cast("array<bigint>"))))
+        moved, entries = ids(graph, "new").join(ids(before, "old"), "node", "left").agg(F.sum(changed), F.sum(F.size("new"))).first()
+        if (moved or 0) <= SETTLED * (entries or 0):
+            return graph
 
 
 def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,9 +195,10 @@ def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
     """Pairs (``query``, ``id``) of each query node and its ``BEAM`` best nodes found."""
-    vectors, lists = broadcast_if_small(nodes, BROADCAST_VECTORS), graph.select("node", F.col("near.id").alias("next"))
+    vectors, lists = sendable(nodes), graph.select("node", F.col("near.id").alias("next"))
     asked = queries.select(F.col("node").alias("query")).join(nodes, F.col("query") == F.col("node")).select("query", F.col("v").alias("q"))
-    asked = broadcast_if_small(stored(asked, "search-queries"), BROADCAST_VECTORS)
+    asked = stored(asked, "search-queries")
+    asked = sendable(asked.withColumnRenamed("q", "v")).withColumnRenamed("v", "q")
     scored = stored(queries.join(graph, "node").select(F.col("node").alias("query"), F.explode("near").alias("n"))
                     .select("query", "n.id", "n.score", F.lit(False).alias("visited")), "search")
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
@@ -203,7 +229,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     members = stored(rows.distinct().withColumn("r", F.row_number().over(same)).filter(F.col("r") <= k + 1), "vectors")
     first = members.filter("r = 1").select(F.col("vec_id").alias("node"), "embedding")
     named = stored(members.select("vec_id", "embedding").join(first, "embedding").select("node", "vec_id"), "vector-members")
-    nodes = stored(first.mapInArrow(pack, "node long, v binary"), "vector-nodes")
+    nodes = stored(pack(first), "vector-nodes")
     asked = stored(rows.filter(is_query).distinct().join(first, "embedding").select(F.col("vec_id").alias("query_id"), "node"), "queries")
     if asked.isEmpty():
         return asked.select("query_id", F.lit(1).alias("rank"), F.col("query_id").alias("vec_id"), F.lit(0.0).alias("score"))

@@ -75,6 +75,15 @@ def test_line_quality_tells_junk_from_prose(spark):
     assert {r.score for r in line_quality.score_quality(docs, docs.limit(0)).collect()} == {0.5}
 
 
+def test_line_quality_learns_from_long_texts(spark):
+    # Made-up prose against junk; every junk text is far longer than the prose.
+    prose = "The river runs slowly past the old mills.\nPeople cross it by a bridge of stone."
+    rows = [(i, prose + f" {i}." if i % 2 else f"BUY {i} NOW!!! $$$ 50% OFF\n" * 6000, i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = {r.doc_id: r.score for r in line_quality.score_quality(docs, docs.filter("doc_id < 30")).collect()}
+    assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(30, 40))
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(1)
     counts, moves = np.array([3, 1, 4]), rng.normal(size=(2, 2))
@@ -115,17 +124,20 @@ def test_urls_follow_rules_then_the_model(spark):
     assert {r.url: r.verdict for r in url_filter.judge_urls(table).filter("host = 'z.org'").collect()} == {asked[0][1]: "allow", asked[1][1]: "block"}
 
 
-def test_neighbours_reach_brute_force(spark):
+@pytest.mark.parametrize("scale", [1.0, 1e6, 1e-9])
+def test_neighbours_reach_brute_force(spark, monkeypatch, scale):
+    monkeypatch.setattr(neighbours, "BLOCK", 128)  # many blocks, so that the graph has to find what they miss
     rng = np.random.default_rng(2)
     x = rng.normal(size=(3000, 16)).astype(np.float32)
     x[500:1500] = x[7]  # a third of the rows are one vector
+    x *= np.float32(scale)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16), (5060, [1.0]), (5080, [None] * 16)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = neighbours.nearest_neighbours(table, F.col("vec_id") % 100 == 0, 10).toPandas()
     exact = x.astype(float) @ x.astype(float).T
     hits = 0
     for q, part in got.groupby("query_id"):
-        s = exact[q].round(6)  # equal vectors tie
+        s = (exact[q] / scale**2).round(6)  # equal vectors tie
         s[q] = -np.inf
         best = np.lexsort((np.arange(3000), -s))[:10]
         hits += len(set(best) & set(part["vec_id"]))
