@@ -146,6 +146,18 @@ def test_neighbours_reach_brute_force(spark, monkeypatch, scale):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_in_every_part(spark, monkeypatch):
+    """Made-up vectors in 300 tight groups of 20, dealt to six parts whose graphs take several blocks."""
+    monkeypatch.setattr(neighbours, "BLOCK", 256)
+    monkeypatch.setattr(neighbours, "PART_ROWS", 1000)
+    rng = np.random.default_rng(4)
+    x = (np.repeat(rng.normal(size=(300, 24)), 20, axis=0) + rng.normal(size=(6000, 24)) / 50).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") % 60 == 0, 19).toPandas()
+    assert len(got) == 100 * 19 and (got["query_id"] // 20 == got["vec_id"] // 20).mean() >= 0.95
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
