@@ -5,9 +5,11 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fragstack import jobs
+from fragstack.plans import events
 
 EXACT_OPPONENTS = """
 SELECT player_id, date_trunc('month', event_timestamp)::DATE AS month, COUNT(DISTINCT name) AS opponents
@@ -33,6 +35,16 @@ def test_distinct_opponents_within_five_percent(spark, scale):
         assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)
 
 
+def test_few_opponents_are_counted_exactly(spark):
+    """Made-up log: a player's sketch lists the few names that it has seen, instead of holding registers for many."""
+    log = spark.range(400).select(
+        F.col("id").alias("player_id"), F.explode(F.sequence(F.lit(0), F.col("id") % 200)).alias("n")).select(
+        "player_id", F.lit("2025-01-05 10:00:00").cast("timestamp_ntz").alias("event_timestamp"), F.lit(5).alias("event_type_id"),
+        F.concat(F.lit("I killed p"), "player_id", F.lit("-"), "n", F.lit(" with ak47")).alias("description"))
+    got = {r.player_id: r.opponents for r in events.approx_distinct_opponents(log.union(log)).collect()}
+    assert got == {i: i % 200 + 1 for i in range(400)}
+
+
 def test_quantiles_lie_within_rank_tolerance(spark):
     folder = data_dir("sf0.01")
     players = jobs.leaderboard_play_styles(spark, folder).toPandas()
