@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,35 @@ def test_repeated_bytes_are_removed(corpus, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_are_cut_in_small_blocks_of_texts():
+    # Invented texts and repeats: whole phrases, single stretches, none at all, and empty texts between them.
+    kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "count", "some", "more")]))
+    row = lambda start, count, some=None, more=None: {"start": start, "count": count, "some": some, "more": more}
+    text = bytes(range(250))
+    cases = [(text, None, 0, 0, text), (b"", None, 0, 0, b""), (text, [row(0, 151)], 250, 1, b""),
+             (text, [row(10, 1), row(140, 0, 0b101, 0)], 202, 2, text[:10] + text[110:140] + text[242:]),
+             (text, [row(20, 0, 0, 0b1)], 100, 1, text[:80] + text[180:]), (b"short", None, 0, 0, b"short")] * 200
+    texts, found, *want = zip(*cases)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(cases)), "text": pa.array(texts, pa.binary()),
+                                        "size": [len(t) for t in texts], "found": pa.array(found, kind)})
+    parts = list(repeats.cut([batch]))
+    assert len(parts) > 2 and max(sum(p["n_bytes"].to_pylist()) for p in parts) <= repeats.BLOCK_BYTES + len(text)
+    got = pa.Table.from_batches(parts)
+    assert got["doc_id"].to_pylist() == list(range(len(cases)))
+    assert [got[n].to_pylist() for n in ("n_removed", "n_spans", "kept")] == [list(w) for w in want]
+
+
+def test_phrases_seen_earlier_are_dealt_apart():
+    # Two rows of one place are equal rows of the table, so neither came before the other.
+    rows = [(7, 1, 5, 0), (7, 1, 3, 0), (7, 1, 3, 0), (7, 2, 4, 0), (7, 1, 3, 9)]
+    names = ("trigger", "phrase", "place", "start")
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, r))]) for r in rows]
+    got = [r for b in repeats.deal_phrases(batches) for r in b.to_pylist()]
+    assert [r["seen"] for r in got] == [True, False, False, False, True]
+    assert all((r["trigger"], r["deal"]) == (7, 7) for r in got if not r["seen"])
+    assert len({r["deal"] for r in got if r["seen"]} - {7}) == 2
+
+
 def shingles(text):
     w = words(text)
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else {text or ""}
