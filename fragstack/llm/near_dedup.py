op7_near_duplicates: match words by a faster pattern, and once for each text

Symptom: Finding near-duplicates spent most of its CPU time in the JVM, 855 of 1008 seconds per input GB.
Evidence: Two stages took nearly all of it, and both split texts into words. The pattern named the characters that are no part of a word, which Java matches slowly; the stage that builds shingle sets also split each text twice, once to see whether it has words.
Fix: The pattern names the characters of a word, the same ones as before. Texts without words are left out by a search that ends at the first character of a word.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1048 -> 674 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 8771 -> 3822 s, shuffle 11.95 -> 11.95 GB, spill 0.00 -> 0.00 GB, read 20.22 -> 20.22 GB, longest task 104 -> 48 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 684 -> 481 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragstack.llm.components import connected_components
-from fragstack.llm.text import broadcast_if_small, stored, words
+from fragstack.llm.text import WORD, broadcast_if_small, stored, words
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -119,7 +119,8 @@ def add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The distinct shingles of each of ``nodes``, from one document that has them."""
-    tokens = docs.select(words(F.col("text")).alias("w")).filter(F.size("w") > 0).withColumn("node", F.xxhash64("w"))
+    # A condition on the words themselves would split every text twice.
+    tokens = docs.filter(F.col("text").rlike(f"(?i){WORD}")).select(words(F.col("text")).alias("w")).withColumn("node", F.xxhash64("w"))
     some = tokens.join(broadcast_if_small(nodes, 200_000), "node", "left_semi")
     starts = F.sequence(F.lit(1), F.greatest(F.size("w") - SHINGLE + 1, F.lit(1)))
     sets = F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice("w", i, SHINGLE))))

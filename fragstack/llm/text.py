@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fragstack.session import new_work_dir
 
 #: A word: a run of ASCII digits, lower-case ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Java takes several times as long to match the same characters by a negated class.
+WORD = r"[0-9a-z\x80-\x{10FFFF}]+"
 BLANKS = " \t\n\x0b\x0c\r"
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fragstack.llm import decontaminate, line_dedup, mixing, near_dedup, repeats, sharding
+from fragstack.llm.text import words as text_words
 
 LAST = 2**63 - 1
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -57,6 +58,13 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_words_are_ascii_digits_and_letters_and_all_beyond_ascii(spark):
+    texts = ["".join(f"a{chr(i)}b {chr(i)} " for i in range(start, start + 64)) for start in (*range(0, 1024, 64), 0x20AC, 0xFFC0, 0x1F600, 0x10FFC0)]
+    texts += [None, "", "  ", "İstanbul ÉTÉ Kelvin", "ends here"]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", text_words(F.col("text")).alias("w")).collect()
+    assert {r.text: r.w for r in got} == {t: words(t) for t in texts}
+
+
 def order(doc_id):
     return LAST if doc_id is None else doc_id
 
@@ -189,6 +197,16 @@ def test_near_duplicate_classes_equal_all_pairs(corpus, empty):
     assert near_dedup.near_duplicate_classes(empty).count() == 0
 
 
+def test_shingles_need_the_words_of_a_text_once(spark):
+    texts = ["one two three four five six", "ONE", "é", "?!", "", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    nodes = docs.select(F.xxhash64(text_words(F.col("text"))).alias("node")).distinct()
+    sets = near_dedup.shingle_sets(docs, nodes)
+    assert sorted(len(r.shingles) for r in sets.collect()) == [1, 1, 2]  # texts without words have none
+    single = near_dedup.shingle_sets(docs, spark.range(1).toDF("node"))
+    assert single._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_a_much_repeated_line_keeps_copies_together(spark):
     # Invented texts: each has a copy in which one ten-word line stands 150 times.
     rng = random.Random(3)
