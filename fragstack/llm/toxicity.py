op5_document_toxicity: work out once what each automaton state means

Symptom: Scoring documents for abuse spent 298 CPU seconds per input GB in Python, most of it in the stage that looks at every text.
Evidence: For each letter of each word, the automaton hashed a set of trie places to find the next state and went through that set again to see whether a term ends there.
Fix: A state now holds its next states and whether a stem or a whole term ends there, worked out when a text first reaches it. Matches are the same as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 461 -> 348 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 2521 -> 1546 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 12.19 GB, longest task 51 -> 32 s, peak JVM execution memory of a task 77 -> 77 MB; with hot keys, at 0.6 GB of input CPU 266 -> 216 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -43,6 +43,16 @@ MEASURES = ("exact", "near")
 UNTRAINED = np.array([6.0, 3.0, -3.0])
 
 
+class State:
+    """Where a word may stand in the trie after some letters, and what this says about it (0, 1 and 2 as in ``match``)."""
+
+    __slots__ = ("places", "next", "stem", "end")
+
+    def __init__(self, places: frozenset, stem: int, end: int):
+        self.places, self.stem, self.end = places, stem, end
+        self.next: dict[str, State] = {}
+
+
 class TermAutomaton:
     """All words within one edit of a term. A term ending in ``END`` is a whole word, any other a stem."""
 
@@ -64,9 +74,9 @@ class TermAutomaton:
                             self.next.append({})
                         at = self.next[at][c]
                     (self.whole if term.endswith(END) else self.stem).add(at)
-        self.start = frozenset(roots)
-        self.states: dict[frozenset, dict] = {self.start: {}}
         self.exact_only = self._below(min(r for r, _ in roots))
+        self.states: dict[frozenset, State] = {}
+        self.start = self._state(frozenset(roots))
 
     def _below(self, root: int) -> set[int]:
         found, open_ = set(), [root]
@@ -75,13 +85,24 @@ class TermAutomaton:
             open_ += self.next[at].values()
         return found
 
-    def _step(self, state: frozenset, c: str) -> frozenset:
+    def _state(self, places: frozenset) -> State:
+        if places not in self.states:
+            exact = {node for node, edits in places if not edits or node in self.exact_only}
+            nodes = {node for node, _ in places}
+            # The word may lack the last letter of a whole term.
+            short = any(child in self.whole for node, edits in places if not edits for child in self.next[node].values())
+            stem = 1 if exact & self.stem else 2 if nodes & self.stem else 0
+            end = 1 if exact & self.whole else 2 if nodes & self.whole or short else 0
+            self.states[places] = State(places, stem, end)
+        return self.states[places]
+
+    def _step(self, state: State, c: str) -> State:
         out: dict[int, int] = {}
 
         def reach(node: int, edits: int) -> None:
             out[node] = min(edits, out.get(node, 2))
 
-        for node, edits in state:
+        for node, edits in state.places:
             children = self.next[node]
             if c in children:
                 reach(children[c], edits)
@@ -91,33 +112,21 @@ class TermAutomaton:
                     reach(child, 1)  # c replaces a letter
                     if c in self.next[child]:
                         reach(self.next[child][c], 1)  # a letter is missing before c
-        return frozenset(out.items())
+        state.next[c] = self._state(frozenset(out.items()))
+        return state.next[c]
 
     def match(self, word: str) -> int:
         """0: no term; 1: a term; 2: within one edit of a term."""
         state, near = self.start, False
         for c in word:
-            moves = self.states[state]
-            if c not in moves:
-                after = self._step(state, c)
-                moves[c] = after
-                self.states.setdefault(after, {})
-            state = moves[c]
-            if not state:
-                break
-            for node, edits in state:
-                if node in self.stem:
-                    if not edits or node in self.exact_only:
-                        return 1
-                    near = True
-        for node, edits in state:
-            if node in self.whole:
-                if not edits or node in self.exact_only:
-                    return 1
-                near = True
-            elif not edits and any(child in self.whole for child in self.next[node].values()):
+            state = state.next.get(c) or self._step(state, c)
+            if state.stem == 1:
+                return 1
+            if state.stem:
                 near = True
-        return 2 if near else 0
+            elif not state.places:
+                break
+        return state.end if state.end == 1 or not near else 2
 
 
 def learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:

@@ -38,6 +38,22 @@ def test_automaton_accepts_words_within_one_edit():
     assert [stems.match(w) for w in ("vermin", "vermi", "wermin", "very", "")] == [1, 1, 2, 0, 0]
 
 
+def test_automaton_states_say_what_they_mean_for_a_word():
+    automaton = toxicity.TermAutomaton(["idiot$", "vermi", "abc$"])
+
+    def after(word):
+        automaton.match(word)
+        state = automaton.start
+        for c in word:
+            state = state.next[c]
+        return state.stem, state.end
+
+    # Short terms must match exactly, so "ab" is none.
+    assert [after(w) for w in ("idiot", "idio", "idi0t", "idi", "abc", "ab")] == [(0, 1), (0, 2), (0, 2), (0, 0), (0, 1), (0, 0)]
+    assert [after(w) for w in ("vermi", "werm", "wermi")] == [(1, 0), (0, 0), (2, 0)]
+    assert automaton.match("") == 0 and after("zz") == (0, 0) and not automaton.start.next["z"].next["z"].places
+
+
 @pytest.fixture(scope="module")
 def opinions(spark):
     """Invented sentences; toxic ones hold an insult, some of them misspelled."""
